@@ -42,6 +42,7 @@ def bfs_levels(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None = No
     the smallest.  Returns ``vid, root, hops`` with ``hops = 0`` for seeds.
     ``max_hops`` stops the search after that many levels.
     """
+    adj = adjacency.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
     frontier = materialize(seeds.select(F.col(vid).alias("id"), F.col(root).alias("root"))
                            .where(F.col("id").isNotNull())
                            .groupBy("id").agg(F.min("root").alias("root")))
@@ -50,8 +51,8 @@ def bfs_levels(adjacency: DataFrame, seeds: DataFrame, max_hops: int | None = No
     previous = None
     depth = 0
     while max_hops is None or depth < max_hops:
-        reached = (frontier.join(adjacency, frontier["id"] == adjacency["src"])
-                   .select(adjacency["dst"].alias("id"), frontier["root"]))
+        reached = (frontier.join(adj, F.col("id") == F.col("_s"))
+                   .select(F.col("_d").alias("id"), F.col("root")))
         reached = reached.join(frontier.select("id"), "id", "left_anti")
         if previous is not None:
             reached = reached.join(previous.select("id"), "id", "left_anti")
@@ -76,9 +77,10 @@ def min_label_rounds(adjacency: DataFrame, vertices: DataFrame, rounds: int,
     label among itself and its neighbours."""
     labels = materialize(vertices.select(F.col(vid).alias("id")).distinct()
                          .withColumn("label", F.col("id")))
+    adj = adjacency.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
     for _ in range(rounds):
-        sent = (labels.join(adjacency, labels["id"] == adjacency["src"])
-                .select(adjacency["dst"].alias("id"), labels["label"]))
+        sent = (labels.join(adj, F.col("id") == F.col("_s"))
+                .select(F.col("_d").alias("id"), F.col("label")))
         best = sent.groupBy("id").agg(F.min("label").alias("nb"))
         labels = materialize(labels.join(best, "id", "left")
                              .select("id", F.least(F.col("label"), F.col("nb")).alias("label")))
