@@ -76,8 +76,8 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             e = saved.read()
         else:
             e = materialize(e)
-    for _ in range(max_rounds):
-        if e.where(F.col("ch")).limit(1).count() == 0:
+    for rnd in range(max_rounds):
+        if rnd > 0 and e.where(F.col("ch")).limit(1).count() == 0:
             return e.select("hi", "lo")
         nxt = _large_star(_small_star(e.select("hi", "lo")))
         if saved:

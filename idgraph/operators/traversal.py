@@ -103,3 +103,40 @@ def aggregate_messages(triplets: DataFrame, to_src, to_dst, agg, src: str = "src
     sent = (triplets.select(F.explode(F.array(*msgs)).alias("x")).select("x.*")
             .where(F.col("m").isNotNull()))
     return sent.groupBy("id").agg(agg(F.col("m")).alias(out_col))
+
+
+def shortest_path(adjacency: DataFrame, source: int, target: int,
+                  max_hops: int | None = None) -> list[int] | None:
+    """Vertex keys on one shortest path from ``source`` to ``target``, or None.
+
+    The search stops at the level that reaches the target.  Each level keeps,
+    for every new vertex, the smallest key that reached it, so the returned
+    path is the lexicographically smallest shortest path read from the target
+    backwards.  Only the path itself (one row per level) reaches the driver.
+    """
+    spark = adjacency.sparkSession
+    if source == target:
+        return [source]
+    adj = adjacency.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
+    frontier = materialize(spark.createDataFrame([(source, None)], "id long, parent long"))
+    levels = [frontier]
+    previous = None
+    while max_hops is None or len(levels) <= max_hops:
+        reached = (frontier.join(adj, F.col("id") == F.col("_s"))
+                   .select(F.col("_d").alias("id"), F.col("_s").alias("parent")))
+        reached = reached.join(frontier.select("id"), "id", "left_anti")
+        if previous is not None:
+            reached = reached.join(previous.select("id"), "id", "left_anti")
+        nxt = materialize(reached.groupBy("id").agg(F.min("parent").alias("parent")))
+        levels.append(nxt)
+        hit = nxt.where(F.col("id") == F.lit(target)).select("parent").collect()
+        if hit:
+            path, node = [target], target
+            for level in reversed(levels[1:]):
+                node = level.where(F.col("id") == F.lit(node)).select("parent").first()[0]
+                path.append(node)
+            return list(reversed(path))
+        if nxt.limit(1).count() == 0:
+            return None
+        previous, frontier = frontier, nxt
+    return None

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idgraph.operators.components import connected_components
+from idgraph.operators.components import connected_components, star_forest
 from idgraph.operators.numbering import number_keys
 from idgraph.session import materialize
 
@@ -79,3 +79,35 @@ def with_cluster_number(clusters: DataFrame, out_col: str = "cluster_id") -> Dat
     """Add ``out_col``: clusters numbered 1..K by their smallest key."""
     numbers = number_keys(clusters, ["component"], out_col)
     return clusters.join(numbers.withColumn(out_col, F.col(out_col).cast("int")), "component")
+
+
+def absorb(state: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Fold a batch of membership rows into a cluster table (node, first_node).
+
+    ``first_node`` is the smallest token of the node's cluster.  The batch's
+    rows are mapped to the current cluster labels of their tokens, the label
+    graph they form is merged with components, and every token whose label
+    changed takes the new smallest label.  Only the batch's label graph is
+    iterated over; the stored table is touched by one join.  Absorbing the
+    same rows twice changes nothing, and the final table does not depend on
+    how rows are split into batches.
+    """
+    pairs = membership_pairs(rows)
+    tokens = pairs.select(F.explode(F.array("id", "group_id")).alias("node")).distinct()
+    if state is None:
+        labels = tokens.withColumn("label", F.col("node"))
+    else:
+        labels = (tokens.join(state, "node", "left")
+                  .select("node", F.coalesce(F.col("first_node"), F.col("node")).alias("label")))
+    la = labels.select(F.col("node").alias("id"), F.col("label").alias("la"))
+    lb = labels.select(F.col("node").alias("group_id"), F.col("label").alias("lb"))
+    edges = pairs.join(la, "id").join(lb, "group_id").select("la", "lb")
+    forest = star_forest(edges, "la", "lb")
+    fresh = tokens if state is None else tokens.join(state.select("node"), "node", "left_anti")
+    fresh = (fresh.join(forest.withColumnRenamed("hi", "node"), "node", "left")
+             .select("node", F.coalesce(F.col("lo"), F.col("node")).alias("first_node")))
+    if state is None:
+        return fresh
+    kept = (state.join(forest.withColumnRenamed("hi", "first_node"), "first_node", "left")
+            .select("node", F.coalesce(F.col("lo"), F.col("first_node")).alias("first_node")))
+    return kept.unionByName(fresh)

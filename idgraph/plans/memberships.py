@@ -250,3 +250,43 @@ def merge_groups_resumable(spark: SparkSession, data_dir: str,
     return merge_members_resumable(_members(spark, data_dir), root)
 
 
+
+
+def explain_link(members: DataFrame, id_a: str | None = None, id_b: str | None = None) -> DataFrame:
+    """The chain of rows linking two tokens: step, node, role ('id', 'group' or 'both').
+
+    Without arguments it explains the first cluster holding two or more ID
+    tokens: from its smallest ID token to its largest.  Returns no rows when
+    the two tokens are not linked.
+    """
+    spark = members.sparkSession
+    graph = token_graph(membership_pairs(members))
+    keys = graph.keys
+    if id_a is None or id_b is None:
+        clusters = token_clusters(graph)
+        ids = clusters.where(F.col("as_id"))
+        spans = (ids.groupBy("component").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+                 .where(F.col("a") < F.col("b")).orderBy("component").limit(1).collect())
+        if not spans:
+            return spark.createDataFrame([], "step int, node string, role string")
+        a, b = spans[0]["a"], spans[0]["b"]
+    else:
+        found = {r["node"]: r["key"] for r in
+                 keys.where(F.col("node").isin(id_a, id_b)).select("node", "key").collect()}
+        if id_a not in found or id_b not in found:
+            return spark.createDataFrame([], "step int, node string, role string")
+        a, b = found[id_a], found[id_b]
+    from idgraph.operators.traversal import shortest_path
+    path = shortest_path(undirected_adjacency(graph.edges), a, b)
+    if path is None:
+        return spark.createDataFrame([], "step int, node string, role string")
+    steps = spark.createDataFrame(list(enumerate(path)), "step int, key long")
+    role = (F.when(F.col("as_id") & F.col("as_group"), "both")
+            .when(F.col("as_id"), "id").otherwise("group"))
+    return (steps.join(keys, "key").select("step", "node", role.alias("role")).orderBy("step"))
+
+
+def explain_id_link(spark: SparkSession, data_dir: str, id_a: str | None = None,
+                    id_b: str | None = None) -> DataFrame:
+    """The chain of groups that puts two IDs into one merged cluster."""
+    return explain_link(_members(spark, data_dir), id_a, id_b)

@@ -62,7 +62,11 @@ def rule_sets(records: DataFrame, rule: Rule, member: str) -> tuple[DataFrame, D
 
 
 def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
-    """(member, first): each member of a kept set linked to the set's smallest member."""
+    """(member, first): each member of a kept set linked to the set's smallest member.
+
+    Repeats and self-links are dropped (map-side, before the shuffle): the
+    smallest member still appears, because every kept set has another member.
+    """
     parts = []
     for rule in rules:
         keyed, sets = rule_sets(records, rule, member)
@@ -76,7 +80,7 @@ def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataF
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.where(F.col("member") != F.col("first")).distinct()
 
 
 def group_memberships(records: DataFrame, rules: list[Rule], member: str = "tax_id") -> DataFrame:

@@ -66,10 +66,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The configured shared folder itself.
+
+    Spark checkpoints into a per-context subfolder of it; tables that must
+    outlive the session (progress, crosswalks, stream state) live beside
+    those subfolders, so a new session finds them again.
+    """
+    current = checkpoint_dir(spark)
+    return os.path.dirname(current.rstrip("/"))
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path for tables this library keeps, under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), "idgraph-tables", *parts)
+    return os.path.join(shared_dir(spark), "idgraph-tables", *parts)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -101,21 +101,25 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _named_versions(self) -> list[int]:
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
+            if m:
                 found.append(int(m.group(1)))
         return sorted(found)
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        """The newest version whose ``_SUCCESS`` marker exists."""
+        fs, _ = _fs(self.spark, self.path)
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for version in reversed(self._named_versions()):
+            if fs.exists(jpath(f"{self.path}/v{version:08d}", "_SUCCESS")):
+                return version
+        return None
 
     def read(self) -> DataFrame | None:
         version = self.current_version()
@@ -124,14 +128,7 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self.path}/v{version:08d}")
 
     def commit(self, df: DataFrame) -> int:
-        fs, p = _fs(self.spark, self.path)
-        taken = [0]
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                m = _VERSION.match(status.getPath().getName())
-                if m:
-                    taken.append(int(m.group(1)))
-        version = max(taken) + 1
+        version = max([0, *self._named_versions()]) + 1
         target = f"{self.path}/v{version:08d}"
         staging = f"{self.path}/staging-{uuid.uuid4().hex}"
         df.write.parquet(staging)
