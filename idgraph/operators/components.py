@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idgraph.session import materialize
+from idgraph.session import discard, materialize
 from idgraph.sources.sinks import SnapshotTable
 
 
@@ -84,7 +84,8 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             saved.commit(nxt)
             e = saved.read()
         else:
-            e = materialize(nxt)
+            done, e = e, materialize(nxt)
+            discard(done)
     raise NotConvergedError(f"components did not converge in {max_rounds} rounds")
 
 

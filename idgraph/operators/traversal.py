@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idgraph.session import materialize
+from idgraph.session import discard, materialize
 
 _COMPACT_EVERY = 32
 
@@ -82,8 +82,9 @@ def min_label_rounds(adjacency: DataFrame, vertices: DataFrame, rounds: int,
         sent = (labels.join(adj, F.col("id") == F.col("_s"))
                 .select(F.col("_d").alias("id"), F.col("label")))
         best = sent.groupBy("id").agg(F.min("label").alias("nb"))
-        labels = materialize(labels.join(best, "id", "left")
-                             .select("id", F.least(F.col("label"), F.col("nb")).alias("label")))
+        done, labels = labels, materialize(labels.join(best, "id", "left")
+                                           .select("id", F.least(F.col("label"), F.col("nb")).alias("label")))
+        discard(done)
     return labels.select(F.col("id").alias(vid), F.col("label").alias(label))
 
 
@@ -140,3 +141,87 @@ def shortest_path(adjacency: DataFrame, source: int, target: int,
             return None
         previous, frontier = frontier, nxt
     return None
+
+
+def bfs_distances(adjacency: DataFrame, seeds: DataFrame, vid: str = "id",
+                  root: str = "root", hops: str = "hops") -> DataFrame:
+    """Exact hop distances from a set of seeds, in O(log L) rounds per chain of length L.
+
+    Level-by-level search needs one round per hop, which is slow on long
+    chains.  Here vertices of degree two that are not seeds ("chain
+    vertices") are contracted:
+
+    1. pointer doubling gives every chain vertex, in both directions, the
+       first vertex that is not a chain vertex and its distance;
+    2. each chain becomes one weighted edge between its two end vertices;
+    3. shortest distances on that smaller graph come from frontier-based
+       relaxation rounds;
+    4. a chain vertex takes the smaller of (end distance + offset) over its
+       two ends.
+
+    A vertex keeps the smallest root among the seeds at its distance.
+    Returns ``vid, root, hops`` for every reachable vertex.
+    """
+    spark = adjacency.sparkSession
+    adj = adjacency.select("src", "dst")
+    sd = materialize(seeds.select(F.col(vid).alias("id"), F.col(root).alias("root"))
+                     .where(F.col("id").isNotNull())
+                     .groupBy("id").agg(F.min("root").alias("root")))
+    degree = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    chain = materialize(degree.where(F.col("deg") == 2).select("id")
+                        .join(sd.select("id"), "id", "left_anti"))
+    n_chain = chain.count()
+    is_chain = chain.select(F.col("id").alias("t"), F.lit(True).alias("tc"))
+
+    # 1. pointers (v, fh, t, d, pt): from chain vertex v via neighbour fh, the
+    # walk reaches t after d edges, pt being the vertex just before t.
+    ptr = (adj.join(chain.withColumnRenamed("id", "src"), "src", "left_semi")
+           .select(F.col("src").alias("v"), F.col("dst").alias("fh"), F.col("dst").alias("t"),
+                   F.lit(1).cast("long").alias("d"), F.col("src").alias("pt")))
+    ptr = materialize(ptr.join(is_chain, "t", "left")
+                      .withColumn("tc", F.coalesce(F.col("tc"), F.lit(False))))
+    while ptr.where(F.col("tc")).limit(1).count() > 0:
+        a, b = ptr.where(F.col("tc")).alias("a"), ptr.alias("b")
+        jumped = (a.join(b, (F.col("a.t") == F.col("b.v")) & (F.col("b.fh") != F.col("a.pt")))
+                  .select(F.col("a.v"), F.col("a.fh"), F.col("b.t"), (F.col("a.d") + F.col("b.d")).alias("d"),
+                          F.col("b.pt"), F.col("b.tc"))
+                  .where(F.col("d") <= F.lit(n_chain + 1)))
+        done, ptr = ptr, materialize(ptr.where(~F.col("tc")).unionByName(jumped))
+        discard(done)
+    ends = ptr.select("v", "fh", "t", "d")
+
+    # 2. contracted edges between non-chain vertices
+    outer = adj.join(chain.withColumnRenamed("id", "src"), "src", "left_anti")
+    direct = (outer.join(chain.withColumnRenamed("id", "dst"), "dst", "left_anti")
+              .select(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(1).cast("long").alias("w")))
+    via = (outer.join(ends, (F.col("dst") == F.col("v")) & (F.col("fh") != F.col("src")))
+           .select(F.col("src").alias("a"), F.col("t").alias("b"), (F.col("d") + 1).alias("w")))
+    contracted = materialize(direct.unionByName(via).where(F.col("a") != F.col("b"))
+                             .groupBy("a", "b").agg(F.min("w").alias("w")).repartition("a"))
+
+    # 3. relaxation rounds from the seeds over the contracted graph; each
+    # round writes the whole (small) distance table once, flagging changes
+    dist = materialize(sd.withColumn("d", F.lit(0).cast("long")).withColumn("changed", F.lit(True)))
+    while dist.where(F.col("changed")).limit(1).count() > 0:
+        frontier = dist.where(F.col("changed"))
+        cand = (frontier.join(contracted, F.col("id") == F.col("a"))
+                .select(F.col("b").alias("id"), F.struct((F.col("d") + F.col("w")).alias("d"),
+                                                          F.col("root").alias("root")).alias("s")))
+        best = cand.groupBy("id").agg(F.min("s").alias("s"))
+        old = dist.select("id", F.struct("d", "root").alias("o"))
+        merged = old.join(best, "id", "full")
+        improved = F.col("s").isNotNull() & (F.col("o").isNull() | (F.col("s") < F.col("o")))
+        pick = F.when(improved, F.col("s")).otherwise(F.col("o"))
+        done, dist = dist, materialize(merged.select("id", pick["root"].alias("root"), pick["d"].alias("d"),
+                                                     improved.alias("changed")))
+        discard(done)
+    dist = dist.select("id", "root", "d")
+
+    # 4. chain vertices from their two ends
+    inner = (ends.join(dist.select(F.col("id").alias("t"), "root", F.col("d").alias("td")), "t")
+             .select(F.col("v").alias("id"),
+                     F.struct((F.col("d") + F.col("td")).alias("d"), F.col("root").alias("root")).alias("s")))
+    chain_dist = (inner.groupBy("id").agg(F.min("s").alias("s"))
+                  .select("id", F.col("s.root").alias("root"), F.col("s.d").alias("d")))
+    out = dist.unionByName(chain_dist)
+    return out.select(F.col("id").alias(vid), F.col("root").alias(root), F.col("d").cast("int").alias(hops))

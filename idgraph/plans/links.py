@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.operators.graph import Graph
-from idgraph.operators.traversal import bfs_levels, min_label_rounds, undirected_adjacency
+from idgraph.operators.traversal import (bfs_distances, bfs_levels, min_label_rounds,
+                                         undirected_adjacency)
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -217,7 +218,7 @@ def component_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     n_edges = (g.edges.join(comp.withColumnRenamed("id", "src"), "src")
                .groupBy("component").agg(F.count(F.lit(1)).alias("n_edges")))
     roots = big.select(F.col("component").alias("id"), F.col("component").alias("root"))
-    depth = (bfs_levels(undirected_adjacency(g.edges), roots)
+    depth = (bfs_distances(undirected_adjacency(g.edges), roots)
              .groupBy(F.col("root").alias("component")).agg(F.max("hops").alias("depth")))
     return (big.join(n_edges, "component", "left").join(depth, "component")
             .select("component", "n_vertices",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from idgraph.functions.murmur import murmur3_string_hash
 from idgraph.operators.keys import extract_tokens, xxhash_keys
 from idgraph.operators.numbering import number_keys
-from idgraph.operators.traversal import bfs_levels, undirected_adjacency
+from idgraph.operators.traversal import bfs_distances, bfs_levels, undirected_adjacency
 from idgraph.plans.member_graph import (
     ID_SIDE, membership_pairs, token_clusters, token_graph, with_cluster_number,
     with_first_node)
@@ -156,7 +156,7 @@ def member_cluster_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = with_first_node(token_clusters(graph), graph.keys)
     roots = (clusters.where(F.col("key") == F.col("component"))
              .select(F.col("key").alias("id"), F.col("key").alias("root")))
-    levels = bfs_levels(undirected_adjacency(graph.edges), roots)
+    levels = bfs_distances(undirected_adjacency(graph.edges), roots)
     depth = levels.groupBy(F.col("root").alias("component")).agg(F.max("hops").alias("depth"))
     stats = _cluster_stats(clusters)
     return (stats.join(depth, "component")

@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -88,14 +87,34 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage by writing it to the shared folder.
 
-    Caching before the checkpoint means the data is computed a single time
-    (the checkpoint write reads the cache), and the planner sees the measured
-    size rather than an estimate compounded over many self-joins.
+    The table is written as Parquet under a fresh path and read back, so
+    every later plan starts from files with their measured size.  (A plain
+    checkpoint would carry the optimizer's size estimate, which a self-join
+    multiplies every round until planning itself dominates an iterative
+    job.)  The data survives the loss of any executor.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
+    spark = df.sparkSession
+    path = fresh_path(spark, "step")
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    out._idgraph_path = path
     return out
+
+
+def discard(df: DataFrame | None) -> None:
+    """Delete the files of a table made by :func:`materialize` in this run.
+
+    Call it only on a table that no remaining plan reads.  Tables not made
+    by :func:`materialize` are left alone.
+    """
+    path = getattr(df, "_idgraph_path", None) if df is not None else None
+    if not path:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)
+    df._idgraph_path = None
