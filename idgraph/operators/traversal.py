@@ -144,29 +144,52 @@ def shortest_path(adjacency: DataFrame, source: int, target: int,
 
 
 def bfs_distances(adjacency: DataFrame, seeds: DataFrame, vid: str = "id",
-                  root: str = "root", hops: str = "hops") -> DataFrame:
-    """Exact hop distances from a set of seeds, in O(log L) rounds per chain of length L.
+                  root: str = "root", hops: str = "hops", peel_rounds: int = 3) -> DataFrame:
+    """Exact hop distances from a set of seeds, in few rounds even on long chains.
 
     Level-by-level search needs one round per hop, which is slow on long
-    chains.  Here vertices of degree two that are not seeds ("chain
-    vertices") are contracted:
-
-    1. pointer doubling gives every chain vertex, in both directions, the
-       first vertex that is not a chain vertex and its distance;
+    chains.  Here:
+
+    0. up to ``peel_rounds`` times, vertices of degree one that are not seeds
+       are peeled off (their distance is their neighbour's plus one), which
+       turns more vertices into chain vertices;
+    1. vertices of degree two that are not seeds ("chain vertices") get, by
+       pointer doubling, the first other vertex in both directions and its
+       distance;
     2. each chain becomes one weighted edge between its two end vertices;
-    3. shortest distances on that smaller graph come from frontier-based
-       relaxation rounds;
+    3. shortest distances on that smaller graph come from relaxation rounds;
     4. a chain vertex takes the smaller of (end distance + offset) over its
-       two ends.
+       two ends; peeled vertices follow from their neighbours.
 
     A vertex keeps the smallest root among the seeds at its distance.
     Returns ``vid, root, hops`` for every reachable vertex.
     """
-    spark = adjacency.sparkSession
     adj = adjacency.select("src", "dst")
     sd = materialize(seeds.select(F.col(vid).alias("id"), F.col(root).alias("root"))
                      .where(F.col("id").isNotNull())
                      .groupBy("id").agg(F.min("root").alias("root")))
+    peeled = []
+    for _ in range(peel_rounds):
+        degree = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+        leaves = degree.where(F.col("deg") == 1).select("id").join(sd.select("id"), "id", "left_anti")
+        parents = materialize(adj.join(leaves.withColumnRenamed("id", "src"), "src", "left_semi")
+                              .select(F.col("src").alias("leaf"), F.col("dst").alias("parent")))
+        if parents.limit(1).count() == 0:
+            break
+        peeled.append(parents)
+        gone = parents.select("leaf")
+        adj = materialize(adj.join(gone.withColumnRenamed("leaf", "src"), "src", "left_anti")
+                          .join(gone.withColumnRenamed("leaf", "dst"), "dst", "left_anti"))
+    out = _contracted_distances(adj, sd)
+    for parents in reversed(peeled):
+        grown = (parents.join(out.select(F.col("id").alias("parent"), "root", "d"), "parent")
+                 .select(F.col("leaf").alias("id"), "root", (F.col("d") + 1).alias("d")))
+        out = out.unionByName(grown)
+    return out.select(F.col("id").alias(vid), F.col("root").alias(root), F.col("d").cast("int").alias(hops))
+
+
+def _contracted_distances(adj: DataFrame, sd: DataFrame) -> DataFrame:
+    """id, root, d over ``adj`` (both directions) from seeds ``sd`` (id, root)."""
     degree = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     chain = materialize(degree.where(F.col("deg") == 2).select("id")
                         .join(sd.select("id"), "id", "left_anti"))
@@ -223,5 +246,4 @@ def bfs_distances(adjacency: DataFrame, seeds: DataFrame, vid: str = "id",
                      F.struct((F.col("d") + F.col("td")).alias("d"), F.col("root").alias("root")).alias("s")))
     chain_dist = (inner.groupBy("id").agg(F.min("s").alias("s"))
                   .select("id", F.col("s.root").alias("root"), F.col("s.d").alias("d")))
-    out = dist.unionByName(chain_dist)
-    return out.select(F.col("id").alias(vid), F.col("root").alias(root), F.col("d").cast("int").alias(hops))
+    return dist.unionByName(chain_dist)

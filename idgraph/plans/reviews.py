@@ -51,3 +51,28 @@ def member_cluster_review_agreement(spark: SparkSession, data_dir: str) -> DataF
                  F.count(F.when(F.col("c_low") == F.col("c_high"), 1)).alias("n_together"),
                  F.count(F.when(F.col("c_low").isNull() | F.col("c_high").isNull(), 1))
                  .alias("n_unclustered")))
+
+
+def rule_agreement(members: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule: reviewed pairs sharing one of its groups, split by current decision.
+
+    Only reviewed pairs are joined to their memberships (once per side), so
+    no group is ever expanded into all of its pairs.
+    """
+    from idgraph.plans.quality import rule_of
+    pairs = pair_outcomes(reviews).where(F.col("decision").isin("same", "different"))
+    m = (members.where(F.col("id").isNotNull() & F.col("group_id").isNotNull())
+         .select("id", "group_id").distinct())
+    low = pairs.join(m.withColumnRenamed("id", "id_low"), "id_low")
+    shared = (low.join(m.withColumnRenamed("id", "id_high"), ["id_high", "group_id"])
+              .select("id_low", "id_high", "decision", rule_of(F.col("group_id")).alias("rule"))
+              .distinct())
+    return (shared.groupBy("rule")
+            .agg(F.count(F.when(F.col("decision") == "same", 1)).alias("n_same"),
+                 F.count(F.when(F.col("decision") == "different", 1)).alias("n_different")))
+
+
+def rule_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often steward-reviewed pairs that a rule's groups join were judged the same person."""
+    return rule_agreement(read_table(spark, data_dir, "group_members"),
+                          read_table(spark, data_dir, "review_decisions"))

@@ -72,3 +72,20 @@ def test_min_label_rounds(spark):
     e = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)], "src long, dst long")
     got = {r.id: r.label for r in min_label_rounds(undirected_adjacency(e), v, 2).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 2, 5: 3, 6: 4}
+
+
+def test_contracted_distances_equal_level_search(spark):
+    import random
+    from idgraph.operators.traversal import bfs_distances
+    rnd = random.Random(8)
+    pairs = [(rnd.randrange(60), rnd.randrange(60)) for _ in range(50)]
+    pairs += [(100 + i, 101 + i) for i in range(30)] + [(130, 5), (100, 7)]   # chain between hubs
+    pairs += [(200 + i, 200 + (i + 1) % 12) for i in range(12)]               # cycle holding a seed
+    pairs += [(300 + i, 300 + (i + 1) % 9) for i in range(9)]                 # cycle without seeds
+    pairs += [(400, 401), (401, 402), (402, 403), (403, 404), (500, 501)]     # paths, a lone edge
+    e = spark.createDataFrame(pairs, "src long, dst long")
+    adj = undirected_adjacency(e)
+    seeds = spark.createDataFrame([(0, 0), (100, 100), (402, 402), (205, 205), (3, 3)], "id long, root long")
+    levels = sorted(tuple(r) for r in bfs_levels(adj, seeds).collect())
+    assert sorted(tuple(r) for r in bfs_distances(adj, seeds).collect()) == levels
+    assert sorted(tuple(r) for r in bfs_distances(adj, seeds, peel_rounds=0).collect()) == levels
