@@ -188,46 +188,74 @@ def bfs_distances(adjacency: DataFrame, seeds: DataFrame, vid: str = "id",
     return out.select(F.col("id").alias(vid), F.col("root").alias(root), F.col("d").cast("int").alias(hops))
 
 
-def _contracted_distances(adj: DataFrame, sd: DataFrame) -> DataFrame:
+def _contracted_distances(adj: DataFrame, sd: DataFrame, levels: int = 4) -> DataFrame:
     """id, root, d over ``adj`` (both directions) from seeds ``sd`` (id, root)."""
-    degree = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    wadj = adj.select("src", "dst", F.lit(1).cast("long").alias("w"))
+    return _weighted_distances(wadj, sd, levels)
+
+
+def _weighted_distances(wadj: DataFrame, sd: DataFrame, levels: int) -> DataFrame:
+    """Distances over weighted edges (src, dst, w), both directions, one row per pair.
+
+    Contracts chains of vertices with exactly two neighbours, then recurses on
+    the contracted graph (whose own chains appear once parallel paths have
+    collapsed into single edges), ``levels`` times at most.
+    """
+    degree = wadj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     chain = materialize(degree.where(F.col("deg") == 2).select("id")
                         .join(sd.select("id"), "id", "left_anti"))
     n_chain = chain.count()
+    if levels == 0 or n_chain == 0:
+        discard(chain)
+        return _relax(wadj, sd)
     is_chain = chain.select(F.col("id").alias("t"), F.lit(True).alias("tc"))
 
-    # 1. pointers (v, fh, t, d, pt): from chain vertex v via neighbour fh, the
-    # walk reaches t after d edges, pt being the vertex just before t.
-    ptr = (adj.join(chain.withColumnRenamed("id", "src"), "src", "left_semi")
+    # 1. pointers (v, fh, t, d, k, pt): from chain vertex v via neighbour fh the
+    # walk reaches t after weight d and k edges, pt being the vertex before t.
+    ptr = (wadj.join(chain.withColumnRenamed("id", "src"), "src", "left_semi")
            .select(F.col("src").alias("v"), F.col("dst").alias("fh"), F.col("dst").alias("t"),
-                   F.lit(1).cast("long").alias("d"), F.col("src").alias("pt")))
+                   F.col("w").alias("d"), F.lit(1).cast("long").alias("k"), F.col("src").alias("pt")))
     ptr = materialize(ptr.join(is_chain, "t", "left")
                       .withColumn("tc", F.coalesce(F.col("tc"), F.lit(False))))
     while ptr.where(F.col("tc")).limit(1).count() > 0:
         a, b = ptr.where(F.col("tc")).alias("a"), ptr.alias("b")
         jumped = (a.join(b, (F.col("a.t") == F.col("b.v")) & (F.col("b.fh") != F.col("a.pt")))
                   .select(F.col("a.v"), F.col("a.fh"), F.col("b.t"), (F.col("a.d") + F.col("b.d")).alias("d"),
-                          F.col("b.pt"), F.col("b.tc"))
-                  .where(F.col("d") <= F.lit(n_chain + 1)))
+                          (F.col("a.k") + F.col("b.k")).alias("k"), F.col("b.pt"), F.col("b.tc"))
+                  .where(F.col("k") <= F.lit(n_chain + 1)))
         done, ptr = ptr, materialize(ptr.where(~F.col("tc")).unionByName(jumped))
         discard(done)
     ends = ptr.select("v", "fh", "t", "d")
 
-    # 2. contracted edges between non-chain vertices
-    outer = adj.join(chain.withColumnRenamed("id", "src"), "src", "left_anti")
+    # 2. contracted edges between the other vertices
+    outer = wadj.join(chain.withColumnRenamed("id", "src"), "src", "left_anti")
     direct = (outer.join(chain.withColumnRenamed("id", "dst"), "dst", "left_anti")
-              .select(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(1).cast("long").alias("w")))
+              .select(F.col("src").alias("a"), F.col("dst").alias("b"), "w"))
     via = (outer.join(ends, (F.col("dst") == F.col("v")) & (F.col("fh") != F.col("src")))
-           .select(F.col("src").alias("a"), F.col("t").alias("b"), (F.col("d") + 1).alias("w")))
+           .select(F.col("src").alias("a"), F.col("t").alias("b"), (F.col("d") + F.col("w")).alias("w")))
     contracted = materialize(direct.unionByName(via).where(F.col("a") != F.col("b"))
-                             .groupBy("a", "b").agg(F.min("w").alias("w")).repartition("a"))
+                             .groupBy("a", "b").agg(F.min("w").alias("w"))
+                             .select(F.col("a").alias("src"), F.col("b").alias("dst"), "w"))
+
+    # 3. distances of the other vertices, recursively
+    dist = materialize(_weighted_distances(contracted, sd, levels - 1))
+
+    # 4. chain vertices from their two ends
+    inner = (ends.join(dist.select(F.col("id").alias("t"), "root", F.col("d").alias("td")), "t")
+             .select(F.col("v").alias("id"),
+                     F.struct((F.col("d") + F.col("td")).alias("d"), F.col("root").alias("root")).alias("s")))
+    chain_dist = (inner.groupBy("id").agg(F.min("s").alias("s"))
+                  .select("id", F.col("s.root").alias("root"), F.col("s.d").alias("d")))
+    return dist.unionByName(chain_dist)
+
 
-    # 3. relaxation rounds from the seeds over the contracted graph; each
-    # round writes the whole (small) distance table once, flagging changes
+def _relax(wadj: DataFrame, sd: DataFrame) -> DataFrame:
+    """Frontier relaxation rounds over weighted edges; each round writes one table."""
+    edges = materialize(wadj.select(F.col("src").alias("a"), F.col("dst").alias("b"), "w").repartition("a"))
     dist = materialize(sd.withColumn("d", F.lit(0).cast("long")).withColumn("changed", F.lit(True)))
     while dist.where(F.col("changed")).limit(1).count() > 0:
         frontier = dist.where(F.col("changed"))
-        cand = (frontier.join(contracted, F.col("id") == F.col("a"))
+        cand = (frontier.join(edges, F.col("id") == F.col("a"))
                 .select(F.col("b").alias("id"), F.struct((F.col("d") + F.col("w")).alias("d"),
                                                           F.col("root").alias("root")).alias("s")))
         best = cand.groupBy("id").agg(F.min("s").alias("s"))
@@ -238,12 +266,4 @@ def _contracted_distances(adj: DataFrame, sd: DataFrame) -> DataFrame:
         done, dist = dist, materialize(merged.select("id", pick["root"].alias("root"), pick["d"].alias("d"),
                                                      improved.alias("changed")))
         discard(done)
-    dist = dist.select("id", "root", "d")
-
-    # 4. chain vertices from their two ends
-    inner = (ends.join(dist.select(F.col("id").alias("t"), "root", F.col("d").alias("td")), "t")
-             .select(F.col("v").alias("id"),
-                     F.struct((F.col("d") + F.col("td")).alias("d"), F.col("root").alias("root")).alias("s")))
-    chain_dist = (inner.groupBy("id").agg(F.min("s").alias("s"))
-                  .select("id", F.col("s.root").alias("root"), F.col("s.d").alias("d")))
-    return dist.unionByName(chain_dist)
+    return dist.select("id", "root", "d")
