@@ -53,3 +53,32 @@ def test_rerun_changes_nothing(spark):
     once = apply_changes(records, changes, keep_other=True)
     twice = apply_changes(once, changes, keep_other=True)
     assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+
+
+def test_merge_into_master_table_twice(spark, scratch_dir):
+    import os
+    from idgraph.plans.changes import merge_changes_into_master
+    from idgraph.sources.sinks import SnapshotTable
+    records, changes = _inputs(spark)
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "master"))
+    table.commit(records)
+    once = sorted(tuple(r) for r in merge_changes_into_master(table, changes).collect())
+    twice = sorted(tuple(r) for r in merge_changes_into_master(table, changes).collect())
+    assert once == twice
+    assert {r[0] for r in once} == {1, 2, 4}
+    father = {r[0]: r[-1] for r in once}
+    assert father[1] == "pa" and father[2] is None and father[4] is None
+
+
+def test_quarantine_master_records(spark, scratch_dir):
+    import os
+    from idgraph.plans.quality import quarantine_master_records
+    # Made-up tax IDs covering each reason.
+    records = spark.createDataFrame(
+        [(1, "KQ0482917T"), (2, None), (3, "NOTGIVEN"), (4, "kq0482917t"), (5, "KQ0482917T "),
+         (6, "KQ04829170")], "record_id long, tax_id string")
+    path = os.path.join(scratch_dir, "quarantine")
+    kept = quarantine_master_records(records, path)
+    assert [r.record_id for r in kept.collect()] == [1]
+    reasons = {r.record_id: r.reason for r in spark.read.parquet(path).collect()}
+    assert reasons == {2: "null", 3: "placeholder", 4: "format", 5: "format", 6: "format"}
