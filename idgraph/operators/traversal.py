@@ -4,7 +4,8 @@ Breadth-first search advances one level per round.  On an undirected graph a
 neighbour of level ``d`` lies on level ``d - 1``, ``d`` or ``d + 1``, so each
 round removes only the two latest levels from the candidates instead of
 everything visited: a round costs the size of its frontier, not of the graph.
-The adjacency is materialized once, partitioned by source, and reused.
+The adjacency is materialized once and reused; joins against it are planned
+per round, so adaptive execution can split a hub vertex's skewed partition.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def undirected_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = kept.select(F.explode(F.array(
         F.struct(s.alias("src"), d.alias("dst")),
         F.struct(d.alias("src"), s.alias("dst")))).alias("e")).select("e.*")
-    return materialize(both.distinct().repartition("src"))
+    return materialize(both.distinct())
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -251,7 +252,7 @@ def _weighted_distances(wadj: DataFrame, sd: DataFrame, levels: int) -> DataFram
 
 def _relax(wadj: DataFrame, sd: DataFrame) -> DataFrame:
     """Frontier relaxation rounds over weighted edges; each round writes one table."""
-    edges = materialize(wadj.select(F.col("src").alias("a"), F.col("dst").alias("b"), "w").repartition("a"))
+    edges = materialize(wadj.select(F.col("src").alias("a"), F.col("dst").alias("b"), "w"))
     dist = materialize(sd.withColumn("d", F.lit(0).cast("long")).withColumn("changed", F.lit(True)))
     while dist.where(F.col("changed")).limit(1).count() > 0:
         frontier = dist.where(F.col("changed"))
