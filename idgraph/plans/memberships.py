@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from idgraph.functions.murmur import murmur3_string_hash
 from idgraph.operators.keys import extract_tokens, xxhash_keys
-from idgraph.operators.numbering import number_keys
 from idgraph.operators.traversal import bfs_distances, bfs_levels, undirected_adjacency
 from idgraph.plans.member_graph import (
     ID_SIDE, membership_pairs, token_clusters, token_graph, with_cluster_number,
