@@ -129,3 +129,25 @@ class Graph:
 
     def connected_components(self, out_col: str = "component") -> DataFrame:
         return connected_components(self.edges, self.vertices.select("id"), out_col=out_col)
+
+    def flood(self, seed, max_iter: int | None = None, label: str = "label") -> DataFrame:
+        """Label every vertex reachable from ``seed`` (either direction) with the seed.
+
+        ``max_iter`` stops after that many rounds, labelling the seed's
+        ``max_iter``-hop neighbourhood.  Unreached vertices keep a null label.
+        """
+        from idgraph.operators.traversal import propagate
+        marked = self.mark_seed(seed, "value").vertices.select("id", "value")
+        both = lambda a, b: F.when(a.isNull(), b)
+        out = propagate(marked, self.edges, update=lambda old, msg: F.coalesce(old, msg),
+                        to_src=lambda s, d: both(s, d), to_dst=lambda s, d: both(d, s),
+                        agg=F.min, max_iter=max_iter)
+        return out.withColumnRenamed("value", label)
+
+
+def union_clusters(*tables: DataFrame) -> DataFrame:
+    """Concatenate labelled vertex tables by column name (UNION ALL)."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out

@@ -268,3 +268,42 @@ def _relax(wadj: DataFrame, sd: DataFrame) -> DataFrame:
                                                      improved.alias("changed")))
         discard(done)
     return dist.select("id", "root", "d")
+
+
+def propagate(vertices: DataFrame, edges: DataFrame, update, to_src=None, to_dst=None,
+              agg=F.min, max_iter: int | None = None, value: str = "value") -> DataFrame:
+    """Spread vertex values along edges until no vertex changes (or ``max_iter`` rounds).
+
+    ``vertices`` has ``id`` and ``value``; ``edges`` has ``src`` and ``dst``.
+    Each round, every edge with an end that changed in the previous round
+    (every edge in the first round) may send a message: ``to_dst(s, d)`` to its
+    target and ``to_src(s, d)`` to its source, where ``s`` and ``d`` are the
+    two ends' values; a null sends nothing.  Messages are reduced per receiver
+    with ``agg`` and ``update(old, msg)`` gives the new value.  Returns
+    ``id, value`` after the last round.
+    """
+    state = materialize(vertices.select("id", F.col(value).alias("v"))
+                        .withColumn("active", F.lit(True)))
+    e = edges.select("src", "dst")
+    rounds = 0
+    while max_iter is None or rounds < max_iter:
+        s = state.select(F.col("id").alias("src"), F.col("v").alias("sv"), F.col("active").alias("sa"))
+        d = state.select(F.col("id").alias("dst"), F.col("v").alias("dv"), F.col("active").alias("da"))
+        live = e.join(s, "src").join(d, "dst").where(F.col("sa") | F.col("da"))
+        sends = []
+        if to_dst is not None:
+            sends.append(F.struct(F.col("dst").alias("id"), to_dst(F.col("sv"), F.col("dv")).alias("m")))
+        if to_src is not None:
+            sends.append(F.struct(F.col("src").alias("id"), to_src(F.col("sv"), F.col("dv")).alias("m")))
+        msgs = (live.select(F.explode(F.array(*sends)).alias("x")).select("x.*")
+                .where(F.col("m").isNotNull()).groupBy("id").agg(agg(F.col("m")).alias("m")))
+        joined = state.join(msgs, "id", "left")
+        new_v = F.when(F.col("m").isNotNull(), update(F.col("v"), F.col("m"))).otherwise(F.col("v"))
+        nxt = materialize(joined.select("id", new_v.alias("v"),
+                                        (~new_v.eqNullSafe(F.col("v"))).alias("active")))
+        discard(state)
+        state = nxt
+        rounds += 1
+        if state.where(F.col("active")).limit(1).count() == 0:
+            break
+    return state.select("id", F.col("v").alias(value))

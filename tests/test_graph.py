@@ -89,3 +89,29 @@ def test_contracted_distances_equal_level_search(spark):
     levels = sorted(tuple(r) for r in bfs_levels(adj, seeds).collect())
     assert sorted(tuple(r) for r in bfs_distances(adj, seeds).collect()) == levels
     assert sorted(tuple(r) for r in bfs_distances(adj, seeds, peel_rounds=0).collect()) == levels
+
+
+def test_flood_and_propagate(spark):
+    g = _graph(spark)
+    full = {r.id: r.label for r in g.flood(4).collect()}
+    assert {k for k, v in full.items() if v == 4} == {1, 2, 3, 4}
+    assert all(full[k] is None for k in (5, 6, 7, 8))
+    one = {r.id for r in g.flood(4, max_iter=1).collect() if r.label == 4}
+    assert one == {2, 4}
+
+
+def test_propagate_min_equals_components(spark):
+    from idgraph.operators.traversal import propagate
+    g = _graph(spark)
+    v = g.vertices.select("id", F.col("id").alias("value"))
+    out = propagate(v, g.edges, update=lambda old, msg: F.least(old, msg),
+                    to_src=lambda s, d: F.when(d < s, d), to_dst=lambda s, d: F.when(s < d, s))
+    comp = {r.id: r.component for r in g.connected_components().collect()}
+    assert {r.id: r.value for r in out.collect()} == comp
+
+
+def test_union_clusters(spark):
+    from idgraph.operators.graph import union_clusters
+    a = spark.createDataFrame([(1, 1)], "id long, cluster_id int")
+    b = spark.createDataFrame([(1, 2)], "cluster_id int, id long")
+    assert sorted(tuple(r) for r in union_clusters(a, b).collect()) == [(1, 1), (2, 1)]
