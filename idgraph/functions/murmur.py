@@ -1,6 +1,6 @@
 """32-bit MurmurHash3 string hash as a Spark column expression.
 
-The original merge job keyed each token with ``scala.util.hashing.MurmurHash3
+Earlier merge outputs keyed each token with ``scala.util.hashing.MurmurHash3
 .stringHash``: MurmurHash3 x86_32 over the UTF-16 code units of the text,
 taken two at a time as ``(first << 16) + second``, an odd last unit mixed as
 the tail, and the unit count as the length.  Reproducing it lets new output be

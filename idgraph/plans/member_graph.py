@@ -1,7 +1,7 @@
 """The membership graph: ID and group tokens as vertices, one edge per membership.
 
 Tokens are compared verbatim.  By default IDs and groups share one namespace
-(equal texts are one vertex), as in the original merge job; with
+(equal texts are one vertex), as in earlier merge outputs; with
 ``separate=True`` an ID and a group never fuse, even when their texts are
 equal.  Tokens get dense keys in binary string order, so the smallest key of
 a cluster names its smallest token and no key is ever shared.

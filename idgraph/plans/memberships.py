@@ -43,7 +43,7 @@ def murmur_keys(tokens: DataFrame) -> DataFrame:
 
 
 def murmur_vertex_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token with the 32-bit key the original merge job gave it."""
+    """Every token with the 32-bit key used by earlier merge outputs."""
     return murmur_keys(tokens_of(_members(spark, data_dir)))
 
 
@@ -61,7 +61,7 @@ def key_collisions(keyed: DataFrame) -> DataFrame:
 
 
 def vertex_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens that the 32-bit key of the original job would fuse into one vertex."""
+    """Tokens that a 32-bit key would fuse into one vertex if used as the vertex key."""
     return key_collisions(murmur_keys(tokens_of(_members(spark, data_dir))))
 
 
