@@ -68,8 +68,8 @@ def _pack_task(batches: Iterator[pa.RecordBatch], folder: str, size: int, most:
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip([*columns, [task] * len(rows), [is_open] * len(rows)], types)], names)
 
+    done: list[tuple] = []
     for docs in batches:
-        done: list[tuple] = []
         for doc_id, text in zip(docs[0].to_pylist(), docs[1]):
             ids = encode.ids(text.as_py()).tobytes() + end_id.to_bytes(4, "little")
             total = len(ids) // 4
@@ -86,7 +86,10 @@ def _pack_task(batches: Iterator[pa.RecordBatch], folder: str, size: int, most:
                     done += waiting.pop(window)
                 if gone is not None:
                     done += waiting.pop(gone)
-        yield batch(done, False)
+            if len(done) >= 1024:
+                yield batch(done, False)
+                done = []
+    yield batch(done, False)
     yield batch([piece for window in waiting.values() for piece in window], True)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -36,17 +37,22 @@ class Encoder:
     ``tokenizers`` library itself.
     """
 
-    def __init__(self, folder: str, limit: int = 400_000):
+    def __init__(self, folder: str, limit: int = 200_000):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
-        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.file = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.file, encoding="utf-8") as vocabulary:
+            self.special = [t["content"] for t in json.load(vocabulary)["added_tokens"]]
         self.first = _Words(self.encode, "", limit // 4)
         self.later = _Words(self.encode, " ", limit)
         self.feed = np.array(self.encode("\n"), "<u4").tobytes()
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return Tokenizer.from_file(self.file)
+
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
