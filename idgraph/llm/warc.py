@@ -30,38 +30,34 @@ def _record(record_id: Column, url: Column, payload: Column) -> Column:
                     F.octet_length(payload).cast("string"), F.lit(END), payload)
 
 
-def write_archives(pages: DataFrame, path: str, archives: int = 16) -> None:
-    """Write ``page_id``, ``url`` and ``html`` as WARC files under ``path``, dealt by id.
+def write_archives(pages: DataFrame, path: str) -> None:
+    """Write ``page_id``, ``url`` and ``html`` as compressed WARC files under ``path``, one from each task.
 
-    Null values become empty.  Pages of an archive are in the order of their ids.
+    Null values become empty.
     """
-    rows = pages.select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), "page_id",
-                        _record(F.col("page_id"), F.col("url"), F.col("html")).alias("value"))
-    (rows.repartition("archive").sortWithinPartitions("archive", "page_id", "value").select("archive", "value")
-     .write.partitionBy("archive").option("lineSep", END).text(path))
+    records = pages.select(_record(F.col("page_id"), F.col("url"), F.col("html")))
+    records.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``, without their payloads.
+    """The records of all archives in the folder ``path``, without their payloads.
 
-    ``archive`` is the file's folder, or its name if it lies in ``path`` itself.
-    ``position`` counts the records of an archive from 0; ``offset`` and
-    ``length`` are bytes; ``digest`` is the SHA-256 of all of the record.  A
-    payload that holds a record's first line is hashed in parts.
+    ``archive`` is the file's name, without the random part that a Spark job
+    gives it.  ``position`` counts the records of an archive from 0; ``offset``
+    and ``length`` are bytes before compression; ``digest`` is the SHA-256 of
+    all of the record.  A payload that holds a record's first line is hashed
+    in parts.
     """
-    lines = spark.read.option("lineSep", START).option("recursiveFileLookup", True).text(path)
-    root = "/" + path.rstrip("/").rpartition("/")[2] + "/"
-    inside = F.substring_index(F.col("_metadata.file_path"), root, -1)
+    lines = spark.read.option("lineSep", START).text(path)
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"^(part-\d+)-[0-9a-f-]{36}", "$1")
     found = materialize(lines.select(
-        F.when(inside.contains("/"), F.regexp_replace(inside, "/[^/]*$", "")).otherwise(inside).alias("archive"),
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        name.alias("archive"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         (F.octet_length("value") + len(START)).cast("long").alias("length"), F.sha2("value", 256).alias("digest"),
         F.regexp_extract("value", r"WARC-Record-ID: ([^\r\n]*)", 1).alias("record_id")))
-    order = Window.partitionBy("archive").orderBy("file", "block", "line")
+    order = Window.partitionBy("archive").orderBy("block", "line")
     # Before the first record of a file stands nothing, which reads as an empty line.
-    empty = F.sha2(F.lit(""), 256)
-    return (found.where((F.col("length") > len(START)) | (F.col("digest") != empty))
+    return (found.where(F.col("length") > len(START))
             .withColumn("position", F.row_number().over(order).cast("long") - 1)
             .withColumn("offset", F.sum("length").over(order) - F.col("length"))
             .select("archive", "position", "record_id", "offset", "length", "digest"))
