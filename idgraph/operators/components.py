@@ -10,14 +10,16 @@ Beyond" (SoCC 2014).  Edges are kept once as ``(hi, lo)`` with ``hi > lo``.
 
 Both steps are an aggregate (``min`` per key, with map-side partial
 aggregation) and an equi-join, so a hub vertex never has its neighbours
-collected into one array: adaptive execution splits a skewed join partition.
+collected into one array.  The aggregate is written before it is joined: only
+then are both sides of the join plain shuffles, of which adaptive execution
+splits skewed partitions.
 The rounds stop at a star forest where every vertex points at its
 component's smallest vertex.  Every round is checkpointed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from idgraph.session import discard, materialize
@@ -35,21 +37,18 @@ def _canonical_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
             .distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
+def _small_star(e: DataFrame, minima) -> DataFrame:
+    """Rows may repeat: without an aggregate on top they stay a plain side of the next join."""
+    m = minima(e.groupBy("hi").agg(F.min("lo").alias("m")))
     j = e.join(m, on="hi")
-    out = j.select(F.explode(F.array(
-        F.struct(F.col("hi").alias("hi"), F.col("m").alias("lo"),
-                 F.lit(False).alias("ch")),
-        F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo"),
-                 (F.col("lo") != F.col("m")).alias("ch")),
-    )).alias("x")).select("x.*")
-    return (out.where(F.col("hi") != F.col("lo"))
-            .groupBy("hi", "lo").agg(F.bool_or("ch").alias("ch")))
+    # A vertex keeps one link to its minimum: the row of the minimum itself gives it.
+    smallest = F.col("lo") == F.col("m")
+    return j.select(F.when(smallest, F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"),
+                    (~smallest).alias("ch"))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
+def _large_star(e: DataFrame, minima) -> DataFrame:
+    m = minima(e.groupBy("hi").agg(F.min("lo").alias("m"))).withColumnRenamed("hi", "lo")
     j = e.join(m, on="lo", how="left")
     return (j.select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
                      (F.col("ch") | F.col("m").isNotNull()).alias("ch"))
@@ -57,7 +56,8 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 
 def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
-                max_rounds: int = 200, progress_dir: str | None = None) -> DataFrame:
+                max_rounds: int = 200, progress_dir: str | None = None,
+                hubs: bool = True) -> DataFrame:
     """``(hi, lo)``: every non-root vertex with the smallest vertex of its component.
 
     Roots (the smallest vertex of each component) and vertices without edges
@@ -66,6 +66,9 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
     With ``progress_dir`` every round's edge set is saved there as a committed
     snapshot, and a run that finds saved rounds continues from the newest one.
     The caller must choose a folder that belongs to this input alone.
+
+    ``hubs=False`` writes fewer tables per round; it suits small batches,
+    where one vertex's edges fit a task.
     """
     saved = SnapshotTable(edges.sparkSession, progress_dir) if progress_dir else None
     e = saved.read() if saved else None
@@ -76,16 +79,28 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             e = saved.read()
         else:
             e = materialize(e)
-    for rnd in range(max_rounds):
-        if rnd > 0 and e.where(F.col("ch")).limit(1).count() == 0:
+    changed = True
+    for _ in range(max_rounds):
+        if not changed:
             return e.select("hi", "lo")
-        nxt = _large_star(_small_star(e.select("hi", "lo")))
+        steps: list[DataFrame] = []
+
+        def written(df: DataFrame) -> DataFrame:
+            steps.append(materialize(df))
+            return steps[-1]
+        keep = written if hubs else (lambda df: df)
+        seen = Observation()
+        nxt = (_large_star(_small_star(e.select("hi", "lo"), keep), keep)
+               .observe(seen, F.max("ch").alias("changed")))
         if saved:
             saved.commit(nxt)
             e = saved.read()
         else:
             done, e = e, materialize(nxt)
             discard(done)
+        changed = seen.get["changed"]
+        for step in steps:
+            discard(step)
     raise NotConvergedError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from idgraph.operators.components import connected_components
 
 
+def one_per_id(table: DataFrame) -> DataFrame:
+    """One row for each ``id``: of repeated ones, that with the smallest other values, in column order."""
+    others = [c for c in table.columns if c != "id"]
+    if not others:
+        return table.distinct()
+    kept = table.groupBy("id").agg(F.min(F.struct(*others)).alias("_kept"))
+    return kept.select(*["id" if c == "id" else F.col(f"_kept.{c}") for c in table.columns])
+
+
 @dataclass
 class Graph:
     vertices: DataFrame
@@ -25,7 +34,9 @@ class Graph:
                     defaults: dict[str, object] | None = None) -> "Graph":
         """Build a graph; edge ends missing from ``vertices`` are added with
         ``defaults`` for their attributes (null where no default is given).
-        Edges with a null end are dropped."""
+        Edges with a null end are dropped.  A vertex that ``vertices`` repeats
+        is kept once, see :func:`one_per_id`."""
+        vertices = one_per_id(vertices)
         edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         missing = ends.join(vertices.select("id"), "id", "left_anti")
@@ -86,10 +97,10 @@ class Graph:
     def join_vertices(self, table: DataFrame, **updates: Column) -> "Graph":
         """Update matched vertices with ``updates``; unmatched ones keep their values.
 
-        ``table`` must have one row per ``id``; a marker column tells a match
-        from an update to null.
+        A repeated ``id`` in ``table`` counts once, see :func:`one_per_id`.  A
+        marker column tells a match from an update to null.
         """
-        t = table.withColumn("_matched", F.lit(True))
+        t = one_per_id(table).withColumn("_matched", F.lit(True))
         joined = self.vertices.join(t, "id", "left")
         cols = []
         for c in self.vertices.columns:
@@ -102,8 +113,9 @@ class Graph:
         return Graph(joined.select(*cols), self.edges)
 
     def outer_join_vertices(self, table: DataFrame, **exprs: Column) -> "Graph":
-        """Recompute every vertex from ``table``; unmatched vertices see nulls."""
-        joined = self.vertices.join(table, "id", "left")
+        """Recompute every vertex from ``table``; unmatched vertices see nulls.
+        A repeated ``id`` in ``table`` counts once."""
+        joined = self.vertices.join(one_per_id(table), "id", "left")
         return Graph(joined.select("id", *[e.alias(k) for k, e in exprs.items()]), self.edges)
 
     # aggregates

@@ -1,9 +1,7 @@
 """Vertex keys for text tokens.
 
 Graph work runs on 64-bit keys: aggregates over longs are hash aggregates,
-over strings sort aggregates.  ``token_keys`` gives every distinct token a
-dense key 1..N in binary string order, so the smallest key of a set is also
-its smallest token, and no two tokens can share a key.
+over strings sort aggregates.
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idgraph.operators.numbering import number_keys
-
 
 def extract_tokens(pairs: DataFrame, left: str = "id", right: str = "group_id",
                    out_col: str = "node") -> DataFrame:
@@ -22,11 +18,6 @@ def extract_tokens(pairs: DataFrame, left: str = "id", right: str = "group_id",
             .distinct())
 
 
-def token_keys(tokens: DataFrame, col: str = "node", key_col: str = "key") -> DataFrame:
-    """One row per distinct token with a dense, order-preserving ``key_col``."""
-    return number_keys(tokens.where(F.col(col).isNotNull()), [col], key_col)
-
-
 def xxhash_keys(tokens: DataFrame, col: str = "node", key_col: str = "id") -> DataFrame:
     """Distinct tokens with a 64-bit key that depends on the text alone.
 
@@ -40,11 +31,3 @@ def xxhash_keys(tokens: DataFrame, col: str = "node", key_col: str = "id") -> Da
     if clashes:
         raise ValueError(f"vertex key {clashes[0][key_col]} is shared by distinct tokens")
     return keyed
-
-
-def edges_by_key(pairs: DataFrame, keys: DataFrame, left: str, right: str,
-                 node_col: str = "node", key_col: str = "key") -> DataFrame:
-    """Replace both token columns of ``pairs`` with their keys, as ``src``/``dst``."""
-    lk = keys.select(F.col(node_col).alias(left), F.col(key_col).alias("src"))
-    rk = keys.select(F.col(node_col).alias(right), F.col(key_col).alias("dst"))
-    return pairs.join(lk, on=left).join(rk, on=right)

@@ -57,20 +57,6 @@ def number_keys(df: DataFrame, order_by: Sequence[str], out_col: str = "n",
     return ranged.select(*cols, *carry, (start + local + 1).alias(out_col))
 
 
-def dense_rank_column(df: DataFrame, order_by: Sequence[str], out_col: str,
-                      num_partitions: int | None = None,
-                      as_int: bool = True) -> DataFrame:
-    """Add ``out_col``: the dense rank of each row's ``order_by`` values, from 1.
-
-    Equals ``dense_rank() OVER (ORDER BY ...)`` but runs distributed.  Rows
-    whose key is null get a rank too (nulls first).
-    """
-    ranks = number_keys(df, order_by, out_col, num_partitions)
-    if as_int:
-        ranks = ranks.withColumn(out_col, F.col(out_col).cast("int"))
-    return df.join(ranks, on=list(order_by), how="left")
-
-
 def dense_rank_within(df: DataFrame, partition_by: Sequence[str],
                       order_by: Sequence[str], out_col: str) -> DataFrame:
     """Dense rank 1..k of ``order_by`` restarting for each ``partition_by`` key.
@@ -84,5 +70,3 @@ def dense_rank_within(df: DataFrame, partition_by: Sequence[str],
     local = (numbered.join(firsts, on=list(partition_by))
              .select(*keys, (F.col("_g") - F.col("_g0") + 1).cast("int").alias(out_col)))
     return df.join(local, on=keys, how="left")
-
-

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.plans.rules import duplicate_ids, load_rules
+from idgraph.sources.sinks import SnapshotTable
 from idgraph.sources.tables import read_table
 
 FIELDS = ("tax_id", "full_name", "email", "phone", "birth_date")
@@ -79,14 +80,16 @@ def apply_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_changes_into_master(master, changes: DataFrame) -> DataFrame:
-    """Upsert the feed into a master ``SnapshotTable``; other columns are kept.
+    """Upsert a part of the feed into a master ``SnapshotTable``; other columns are kept.
 
-    Rerunning with the same changes yields the same table, since the fold
-    is idempotent.
+    The state of all changes seen so far is kept beside the master table, so
+    the feed may come in any parts, in any order and more than once: the
+    result is that of the whole feed at once.
     """
-    current = master.read()
-    merged = apply_changes(current, changes, keep_other=True)
-    master.commit(merged)
+    seen = SnapshotTable(changes.sparkSession, f"{master.path}-changes")
+    before, fresh = seen.read(), change_state(changes)
+    seen.commit(fresh if before is None else merge_states(before, fresh))
+    master.commit(resolve(master.read(), seen.read(), keep_other=True))
     return master.read()
 
 

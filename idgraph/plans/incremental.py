@@ -1,53 +1,50 @@
 """Maintaining the membership cluster table day by day as batches load.
 
 Memberships are processed in batches by UTC day of ``loaded_at``, oldest
-first.  After each day the cluster table (node, first_node) is committed
-together with the day it covers (column ``through_day``), in one snapshot;
-a restart continues at the first day after the newest committed one.  A day
-processed twice changes nothing.
+first.  After each day the cluster table (node, first_node) is committed in
+one snapshot, and then the day is marked as done, by an empty file named after
+the day, its row count and a checksum of its rows.
+A restart continues with the days that are not committed.  A committed day
+whose rows have changed since is absorbed again; absorbing a day twice
+changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.plans.member_graph import absorb
-from idgraph.sources.sinks import SnapshotTable
+from idgraph.session import fresh_path
+from idgraph.sources.sinks import SnapshotTable, add_marker, markers
 from idgraph.sources.tables import read_table
 from idgraph.streaming.runner import job_folder
 
 
-def load_days(members: DataFrame) -> list[dt.date]:
-    """The distinct UTC load days (a short list: one entry per day of the span)."""
-    days = (members.where(F.col("loaded_at").isNotNull())
-            .select(F.to_date("loaded_at").alias("d")).distinct().collect())
-    return sorted(r["d"] for r in days)
-
-
-def day_rows(members: DataFrame, day: dt.date) -> DataFrame:
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return members.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+def day_batches(members: DataFrame) -> DataFrame:
+    """``day``, ``n_rows`` and ``checksum`` of each UTC load day (a short table: one row per day of the span)."""
+    return (members.where(F.col("loaded_at").isNotNull()).groupBy(F.to_date("loaded_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum(F.xxhash64("id", "group_id", "loaded_at").cast("decimal(38,0)")).alias("checksum")))
 
 
 def merge_by_day(members: DataFrame, folder: str) -> DataFrame:
+    """Absorb all days that are new or have changed, and return the cluster table."""
     spark = members.sparkSession
-    clusters = SnapshotTable(spark, f"{folder}/clusters")
-    stored = clusters.read()
-    last = stored.agg(F.max("through_day")).first()[0] if stored is not None else None
-    state = stored.select("node", "first_node") if stored is not None else None
-    for day in load_days(members):
-        if last is not None and day <= last:
-            continue
-        updated = absorb(state, day_rows(members, day)).withColumn("through_day", F.lit(day))
-        clusters.commit(updated)
-        state = clusters.read().select("node", "first_node")
-    if state is None:
-        return spark.createDataFrame([], "node string, first_node string")
-    return state
+    clusters, done = SnapshotTable(spark, f"{folder}/clusters"), markers(spark, f"{folder}/days")
+    found = {r["day"]: f"{r['day']}_{r['n_rows']}_{r['checksum']}" for r in day_batches(members).collect()}
+    waiting = sorted(day for day, batch in found.items() if batch not in done)
+    if waiting:
+        # Dealt by day once, so that each batch reads its own rows only.
+        batches = fresh_path(spark, "days")
+        (members.withColumn("day", F.to_date("loaded_at")).where(F.col("day").isin(waiting))
+         .select("id", "group_id", "day").repartition("day").write.partitionBy("day").parquet(batches))
+    for day in waiting:
+        rows = spark.read.schema("id string, group_id string").parquet(f"{batches}/day={day}")
+        clusters.commit(absorb(clusters.read(), rows))
+        add_marker(spark, f"{folder}/days", found[day])
+    state = clusters.read()
+    return spark.createDataFrame([], "node string, first_node string") if state is None else state
 
 
 def incremental_merge_groups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

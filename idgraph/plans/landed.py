@@ -40,23 +40,33 @@ def merge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_lines(_lines(spark, data_dir))
 
 
+def _write_report(report: DataFrame, path: str) -> None:
+    spark = report.sparkSession
+    if not path_exists(spark, path):
+        write_parquet_once(report, path)
+        return
+    found = spark.read.parquet(path).select(*report.columns)
+    if not (found.exceptAll(report).isEmpty() and report.exceptAll(found).isEmpty()):
+        raise FileExistsError(f"{path} holds a report on other input")
+
+
 def run_merge_job(lines: DataFrame, out_path: str, quarantine_path: str | None = None,
                   collisions_path: str | None = None, single_file: bool = False) -> DataFrame:
     """Run the whole job and write its outputs; return the written clusters.
 
     The output folder must not exist.  Quarantine and collision reports are
-    written first, as Parquet, and are skipped when they already exist from
-    a stopped run of the same job.
+    written first, as Parquet.  A report left by a stopped run is kept if it
+    says what this run would say; one from other input stops the job.
     """
     spark = lines.sparkSession
     if path_exists(spark, out_path):
         raise FileExistsError(f"output folder {out_path} already exists")
-    if quarantine_path and not path_exists(spark, quarantine_path):
-        write_parquet_once(malformed_lines(lines), quarantine_path)
+    if quarantine_path:
+        _write_report(malformed_lines(lines), quarantine_path)
     pairs = parse_lines(lines)
-    if collisions_path and not path_exists(spark, collisions_path):
-        write_parquet_once(key_collisions(murmur_keys(tokens_of(pairs))), collisions_path)
+    if collisions_path:
+        _write_report(key_collisions(murmur_keys(tokens_of(pairs))), collisions_path)
     write_headerless_csv(merge_members(pairs), out_path, single_file=single_file)
     return (spark.read.schema("NodeID string, Node string, ClusterID int")
-            .option("ignoreLeadingWhiteSpace", False)
+            .option("lineSep", "\n").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(out_path))

@@ -189,6 +189,8 @@ def flood_from_seed(spark: SparkSession, data_dir: str, seed: int = HUB_RECORD)
 
 def _hops(g: Graph, seed: int, max_hops: int | None) -> DataFrame:
     adj = undirected_adjacency(g.edges)
+    if max_hops is None:
+        return bfs_distances(adj, _seed_vertex(g, seed)).select("id", "hops")
     return bfs_levels(adj, _seed_vertex(g, seed), max_hops=max_hops).select("id", "hops")
 
 

@@ -29,11 +29,6 @@ class TokenGraph:
     edges: DataFrame
     separate: bool
 
-    def id_kind(self):
-        return ID_SIDE
-
-    def group_kind(self):
-        return GROUP_SIDE if self.separate else ID_SIDE
 
 
 def membership_pairs(members: DataFrame, left: str = "id", right: str = "group_id") -> DataFrame:
@@ -92,19 +87,17 @@ def absorb(state: DataFrame | None, rows: DataFrame) -> DataFrame:
     same rows twice changes nothing, and the final table does not depend on
     how rows are split into batches.
     """
-    pairs = membership_pairs(rows)
-    tokens = pairs.select(F.explode(F.array("id", "group_id")).alias("node")).distinct()
-    if state is None:
-        labels = tokens.withColumn("label", F.col("node"))
-    else:
-        labels = (tokens.join(state, "node", "left")
-                  .select("node", F.coalesce(F.col("first_node"), F.col("node")).alias("label")))
-    la = labels.select(F.col("node").alias("id"), F.col("label").alias("la"))
-    lb = labels.select(F.col("node").alias("group_id"), F.col("label").alias("lb"))
-    edges = pairs.join(la, "id").join(lb, "group_id").select("la", "lb")
-    forest = star_forest(edges, "la", "lb")
-    fresh = tokens if state is None else tokens.join(state.select("node"), "node", "left_anti")
-    fresh = (fresh.join(forest.withColumnRenamed("hi", "node"), "node", "left")
+    # Both tokens of a row carry the group's text, so that one lookup finds all labels.
+    tokens = membership_pairs(rows).select(F.col("group_id").alias("hub"), F.explode(F.array("id", "group_id")).alias("node"))
+    if state is not None:
+        tokens = tokens.join(state, "node", "left")
+    known = F.col("first_node") if state is not None else F.lit(None).cast("string")
+    labels = materialize(tokens.select("hub", "node", known.isNull().alias("fresh"),
+                                       F.coalesce(known, F.col("node")).alias("label")).distinct())
+    hubs = labels.where("node = hub").select("hub", F.col("label").alias("lb"))
+    edges = labels.where("node != hub").join(hubs, "hub").select(F.col("label").alias("la"), "lb")
+    forest = star_forest(edges, "la", "lb", hubs=False)
+    fresh = (labels.where("fresh").select("node").distinct().join(forest.withColumnRenamed("hi", "node"), "node", "left")
              .select("node", F.coalesce(F.col("lo"), F.col("node")).alias("first_node")))
     if state is None:
         return fresh

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from idgraph.functions.murmur import murmur3_string_hash
 from idgraph.operators.keys import extract_tokens, xxhash_keys
-from idgraph.operators.traversal import bfs_distances, bfs_levels, undirected_adjacency
+from idgraph.operators.traversal import bfs_distances, undirected_adjacency
 from idgraph.plans.member_graph import (
     ID_SIDE, membership_pairs, token_clusters, token_graph, with_cluster_number,
     with_first_node)
-from idgraph.session import work_path
-from idgraph.sources.sinks import write_parquet_once
+from idgraph.session import materialize, work_path
+from idgraph.sources.sinks import path_exists, write_parquet_once
 from idgraph.sources.tables import read_table
 
 HAS_GROUP = "has group"
@@ -95,7 +95,8 @@ def member_clusters(members: DataFrame, separate: bool = False,
         clusters = graph.keys.join(comp.withColumnRenamed("id", "key"), "key")
     else:
         clusters = token_clusters(graph)
-    return with_first_node(clusters, graph.keys)
+    # Written, so that later joins on the component have a plain side that can be split.
+    return materialize(with_first_node(clusters, graph.keys))
 
 
 def merge_members(members: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def member_flood(members: DataFrame, seed: str | None = None) -> DataFrame:
     else:
         start = keys.where(F.col("node") == F.lit(seed)).select(F.col("key").alias("id"))
     start = start.where(F.col("id").isNotNull()).withColumn("root", F.col("id"))
-    levels = bfs_levels(undirected_adjacency(graph.edges), start)
+    levels = bfs_distances(undirected_adjacency(graph.edges), start)
     return (levels.join(keys, levels["id"] == keys["key"])
             .select("node", "hops"))
 
@@ -233,12 +234,10 @@ def merge_members_resumable(members: DataFrame, progress_root: str) -> DataFrame
     spark = members.sparkSession
     pairs = membership_pairs(members)
     progress = f"{progress_root.rstrip('/')}/{input_fingerprint(pairs)}"
-    clusters = with_cluster_number(member_clusters(members, progress_dir=f"{progress}/rounds"))
-    result = clusters.select("node", "cluster_id")
     out = f"{progress}/result"
-    from idgraph.sources.sinks import path_exists
     if not path_exists(spark, out):
-        write_parquet_once(result, out)
+        clusters = with_cluster_number(member_clusters(members, progress_dir=f"{progress}/rounds"))
+        write_parquet_once(clusters.select("node", "cluster_id"), out)
     return spark.read.parquet(out)
 
 
@@ -249,8 +248,6 @@ def merge_groups_resumable(spark: SparkSession, data_dir: str,
     return merge_members_resumable(_members(spark, data_dir), root)
 
 
-
-
 def explain_link(members: DataFrame, id_a: str | None = None, id_b: str | None = None) -> DataFrame:
     """The chain of rows linking two tokens: step, node, role ('id', 'group' or 'both').
 

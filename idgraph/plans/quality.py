@@ -9,14 +9,14 @@ from idgraph.sources.sinks import write_parquet_once
 from idgraph.sources.tables import read_table
 
 # A well-formed tax ID: two capital letters, seven digits, one capital letter.
-TAX_ID_PATTERN = r"^[A-Z]{2}[0-9]{7}[A-Z]$"
+TAX_ID_PATTERN = r"\A[A-Z]{2}[0-9]{7}[A-Z]\z"
 PLACEHOLDER = "NOTGIVEN"
 
 
 def rule_of(group_id: Column) -> Column:
     """Text of a group label before its last underscore (the whole label if none)."""
     return F.when(F.instr(group_id, "_") > 0,
-                  F.regexp_extract(group_id, r"^(.*)_[^_]*$", 1)).otherwise(group_id)
+                  F.regexp_extract(group_id, r"(?s)^(.*)_[^_]*\z", 1)).otherwise(group_id)
 
 
 def id_check(tax_id: Column) -> Column:
@@ -42,6 +42,15 @@ def quarantine_master_records(records: DataFrame, quarantine_path: str) -> DataF
     return checked.where(F.col("_reason").isNull()).drop("_reason")
 
 
+def new_ids_per_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs seen for the first time on each UTC load day of the memberships, and that day's rows."""
+    rows = (read_table(spark, data_dir, "group_members").where(F.col("id").isNotNull())
+            .select("id", F.to_date("loaded_at").alias("load_day")))
+    first = rows.groupBy("id").agg(F.min("load_day").alias("load_day"))
+    new = first.groupBy("load_day").agg(F.count(F.lit(1)).alias("n_new_ids"))
+    return new.join(rows.groupBy("load_day").agg(F.count(F.lit(1)).alias("n_rows")), "load_day")
+
+
 def overused_ids(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
     """Tax IDs carried by more than ``threshold`` records, such as placeholders."""
     records = read_table(spark, data_dir, "id_records").where(F.col("tax_id").isNotNull())

@@ -2,7 +2,7 @@
 
 A rule names attribute columns (``address.x`` names a field of the address
 struct).  Records whose listed attributes are all non-null and equal form a
-candidate set.  Sets are formed with one aggregate per rule, whose partial
+candidate set.  Sets of all rules are formed in one aggregate, whose partial
 aggregation absorbs hot attribute values; members are then linked to the
 set's smallest member (a star), never expanded into all pairs.
 """
@@ -19,6 +19,7 @@ from idgraph.functions.text import normalize_text
 from idgraph.operators.components import connected_components
 from idgraph.operators.numbering import number_keys
 from idgraph.session import materialize
+from idgraph.sources.sinks import write_parquet_once
 from idgraph.sources.tables import read_table
 
 
@@ -41,24 +42,30 @@ def attribute(name: str) -> Column:
     return F.col(name)
 
 
-def _rule_keys(records: DataFrame, rule: Rule, member: str) -> DataFrame:
-    """member plus the rule's attributes as k0..kn, rows with all attributes non-null."""
-    keys = [attribute(a).alias(f"k{i}") for i, a in enumerate(rule.attributes)]
-    out = records.select(F.col(member).alias("member"), *keys)
-    cond = F.col("member").isNotNull()
-    for i in range(len(keys)):
-        cond = cond & F.col(f"k{i}").isNotNull()
-    return out.where(cond)
+def rule_keys(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
+    """``rule``, ``key``, ``member``: one row for each record and rule whose attributes are all non-null.
+
+    The records are read once for all rules.  ``key`` holds the attributes as text.
+    """
+    keys = [F.struct(F.lit(rule.name).alias("rule"),
+                     F.array(*[attribute(a).cast("string") for a in rule.attributes]).alias("key"))
+            for rule in rules]
+    kept = F.filter(F.array(*keys), lambda k: F.forall(k["key"], lambda a: a.isNotNull()))
+    rows = records.where(F.col(member).isNotNull()).select(F.col(member).alias("member"), F.explode(kept).alias("k"))
+    return rows.select("k.rule", "k.key", "member")
 
 
-def rule_sets(records: DataFrame, rule: Rule, member: str) -> tuple[DataFrame, DataFrame]:
-    """(members with keys, sets with at least two distinct members and their smallest)."""
-    keyed = _rule_keys(records, rule, member)
-    kcols = [f"k{i}" for i in range(len(rule.attributes))]
-    sets = (keyed.groupBy(*kcols)
+def rule_sets(records: DataFrame, rules: list[Rule], member: str) -> tuple[DataFrame, DataFrame]:
+    """(rows of :func:`rule_keys`, sets with at least two distinct members and their smallest).
+
+    Both are written: joins of the two then have plain sides, and adaptive
+    execution can split an attribute value that very many records share.
+    """
+    keyed = materialize(rule_keys(records, rules, member).distinct())
+    sets = (keyed.groupBy("rule", "key")
             .agg(F.min("member").alias("first"), F.max("member").alias("last"))
-            .where(F.col("first") < F.col("last")))
-    return keyed, sets
+            .where(F.col("first") < F.col("last")).drop("last"))
+    return keyed, materialize(sets)
 
 
 def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
@@ -67,20 +74,12 @@ def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataF
     Repeats and self-links are dropped (map-side, before the shuffle): the
     smallest member still appears, because every kept set has another member.
     """
-    parts = []
-    for rule in rules:
-        keyed, sets = rule_sets(records, rule, member)
-        kcols = [f"k{i}" for i in range(len(rule.attributes))]
-        parts.append(keyed.join(sets.select(*kcols, "first"), kcols)
-                     .select("member", "first"))
-    if not parts:
-        return records.sparkSession.createDataFrame(
-            [], f"member {records.schema[member].dataType.simpleString()}, "
-                f"first {records.schema[member].dataType.simpleString()}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("member") != F.col("first")).distinct()
+    if not rules:
+        kind = records.schema[member].dataType.simpleString()
+        return records.sparkSession.createDataFrame([], f"member {kind}, first {kind}")
+    keyed, sets = rule_sets(records, rules, member)
+    return (keyed.join(sets, ["rule", "key"]).select("member", "first")
+            .where(F.col("member") != F.col("first")).distinct())
 
 
 def group_memberships(records: DataFrame, rules: list[Rule], member: str = "tax_id") -> DataFrame:
@@ -89,21 +88,25 @@ def group_memberships(records: DataFrame, rules: list[Rule], member: str = "tax_
     Groups of rule R are named R_n, n = 1..k ordered by the set's smallest ID
     (binary string order), then by its attribute values.
     """
-    parts = []
-    for rule in rules:
-        keyed, sets = rule_sets(records, rule, member)
-        kcols = [f"k{i}" for i in range(len(rule.attributes))]
-        numbered = number_keys(sets, ["first", *kcols], "n")
-        labelled = numbered.select(*kcols, F.concat(F.lit(rule.name + "_"),
-                                                    F.col("n").cast("string")).alias("group_id"))
-        parts.append(keyed.join(labelled, kcols)
-                     .select(F.col("member").alias("id"), "group_id").distinct())
-    if not parts:
+    if not rules:
         return records.sparkSession.createDataFrame([], "id string, group_id string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keyed, sets = rule_sets(records, rules, member)
+    numbered = number_keys(sets, ["rule", "first", "key"], "n")
+    # One row for each rule.
+    before = numbered.groupBy("rule").agg((F.min("n") - 1).alias("before"))
+    label = F.concat("rule", F.lit("_"), (F.col("n") - F.col("before")).cast("string"))
+    labelled = materialize(numbered.join(before, "rule").select("rule", "key", label.alias("group_id")))
+    return keyed.join(labelled, ["rule", "key"]).select(F.col("member").alias("id"), "group_id")
+
+
+def write_memberships(records: DataFrame, rules: list[Rule], path: str) -> DataFrame:
+    """Write the memberships table that the merge jobs start from; return it.
+
+    It has the columns of ``group_members``, with the time of the run as load
+    time.  The folder appears complete or not at all, and must not exist.
+    """
+    table = group_memberships(records, rules).withColumn("loaded_at", F.current_timestamp())
+    return records.sparkSession.read.parquet(write_parquet_once(table, path))
 
 
 def string_clusters(edges: DataFrame) -> DataFrame:
@@ -120,8 +123,10 @@ def string_clusters(edges: DataFrame) -> DataFrame:
     comp = materialize(connected_components(keyed, keys.select(F.col("key").alias("id"))))
     numbers = number_keys(comp, ["component"], "cluster_id")
     names = keys.select(F.col("key").alias("component"), F.col("node").alias("canonical_id"))
-    return (comp.join(keys.select(F.col("key").alias("id"), "node"), "id")
-            .join(names, "component").join(numbers, "component")
+    # All that a cluster gives its members, in one written table: one join with plain sides, which can be split.
+    named = materialize(numbers.join(names, "component"))
+    return (materialize(comp.join(keys.select(F.col("key").alias("id"), "node"), "id"))
+            .join(named, "component")
             .select(F.col("node").alias("id"), "canonical_id",
                     F.col("cluster_id").cast("int").alias("cluster_id")))
 

@@ -101,7 +101,7 @@ def sample_overlapping_groups(spark: SparkSession, data_dir: str, n: int = 50) -
 
 
 def run_sampler(spark: SparkSession, csv_in: str, csv_out: str, n: int = 50,
-                single_file: bool = True) -> DataFrame:
+                single_file: bool = False) -> DataFrame:
     """Read memberships from CSV with a header, write the sample as CSV with a
     header and no row index, and return the sample."""
     members = read_csv_table(spark, csv_in, "id string, group_id string, loaded_at timestamp")

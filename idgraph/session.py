@@ -98,7 +98,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, "step")
     df.write.parquet(path)
-    out = spark.read.parquet(path)
+    # The known schema saves a job that would read it from the files.
+    out = spark.read.schema(df.schema).parquet(path)
     out._idgraph_path = path
     return out
 

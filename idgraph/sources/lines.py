@@ -53,24 +53,21 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Returns file_name, line_no (1-based within its file) and line.  Lines are
     split on ``\\n`` only, so a carriage return stays part of the line.  A
-    large file is read in several splits; each line's number is its position
-    in its split plus the line count of the file's earlier splits, so no file
-    has to pass through a single task.
+    large file is read in several blocks, and a task may read blocks of many
+    files; each line's number is its position in its block plus the line count
+    of the file's earlier blocks, so no file has to pass through a single task.
     """
     from pyspark.sql import Window
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.input_file_name().alias("file_name"), F.col("value").alias("line"),
+                   F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos")))
-    split = F.shiftright(F.col("_pos"), 33).alias("_split")
-    counts = raw.groupBy("file_name", split).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("file_name").orderBy("_split")
-    offsets = counts.select("file_name", "_split",
-                            (F.sum("_n").over(w) - F.col("_n")).alias("_before"))
-    local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
-    return (raw.withColumn("_split", F.shiftright(F.col("_pos"), 33))
-            .join(offsets, ["file_name", "_split"])
-            .select("file_name", (F.col("_before") + local + 1).cast("long").alias("line_no"),
-                    "line"))
+    counts = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy("file_name").orderBy("_block")
+    offsets = counts.select("file_name", "_block",
+                            (F.sum("_n").over(w) - F.col("_n") - F.col("_first")).alias("_before"))
+    return (raw.join(offsets, ["file_name", "_block"])
+            .select("file_name", (F.col("_before") + F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
 
 
 def read_pairs(spark: SparkSession, path: str, on_malformed: str = "error") -> DataFrame:

@@ -27,6 +27,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def markers(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the markers in ``folder``."""
+    fs, p = _fs(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()
+
+
+def add_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create the empty file ``name`` in ``folder``; it appears at once or not at all."""
+    fs, p = _fs(spark, f"{folder}/{name}")
+    fs.createNewFile(p)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -95,11 +112,14 @@ class SnapshotTable:
     ``read()`` returns the newest committed snapshot; ``commit(df)`` writes the
     next one.  Because a snapshot is committed by one rename, a rerun after a
     stop sees either the old or the new table, never a mix or duplicate keys.
+    Of the snapshots that one object commits, the last two are kept.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._committed: list[str] = []
+        self._schema = None
 
     def _named_versions(self) -> list[int]:
         fs, p = _fs(self.spark, self.path)
@@ -125,7 +145,8 @@ class SnapshotTable:
         version = self.current_version()
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{version:08d}")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(f"{self.path}/v{version:08d}")
 
     def commit(self, df: DataFrame) -> int:
         version = max([0, *self._named_versions()]) + 1
@@ -133,4 +154,9 @@ class SnapshotTable:
         staging = f"{self.path}/staging-{uuid.uuid4().hex}"
         df.write.parquet(staging)
         _rename(self.spark, staging, target)
+        self._committed.append(target)
+        self._schema = df.schema
+        if len(self._committed) > 2:
+            fs, old = _fs(self.spark, self._committed.pop(0))
+            fs.delete(old, True)
         return version

@@ -7,13 +7,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from idgraph.session import work_path
-from idgraph.sources.tables import read_table
+from idgraph.sources.sinks import is_folder
+from idgraph.sources.tables import read_table, table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``data_dir`` as they land."""
+    """Stream the Parquet files of table ``name`` in ``data_dir`` as they land.
+
+    The table is one file, or a folder of files as Spark writes it.
+    """
     schema = read_table(spark, data_dir, name).schema
+    if is_folder(spark, table_path(data_dir, name)):
+        return folder_stream(spark, table_path(data_dir, name), schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -3,11 +3,13 @@ from pyspark.sql import functions as F
 from idgraph.operators.graph import Graph
 from idgraph.operators.traversal import bfs_levels, min_label_rounds, undirected_adjacency
 
-EDGES = [(1, 2), (2, 3), (1, 3), (2, 4), (6, 5), (7, 5), (8, 5)]
+# A ring of five with a tail, a pair linked both ways, and a vertex alone.
+EDGES = [(10, 11), (11, 12), (12, 13), (13, 14), (14, 10), (15, 12), (20, 21), (21, 20)]
+RING, PAIR, ALONE = [10, 11, 12, 13, 14, 15], [20, 21], 30
 
 
 def _graph(spark):
-    v = spark.createDataFrame([(i, f"v{i}") for i in range(1, 9)], "id long, name string")
+    v = spark.createDataFrame([(i, f"city{i}") for i in [*RING, *PAIR, ALONE]], "id long, name string")
     e = spark.createDataFrame(EDGES, "src long, dst long")
     return Graph(v, e)
 
@@ -15,44 +17,49 @@ def _graph(spark):
 def test_components_and_flood(spark):
     g = _graph(spark)
     comp = {r.id: r.component for r in g.connected_components().collect()}
-    assert comp == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 5, 8: 5}
+    assert comp == {**dict.fromkeys(RING, 10), **dict.fromkeys(PAIR, 20), ALONE: ALONE}
     adj = undirected_adjacency(g.edges)
-    seed = spark.createDataFrame([(4, 4)], "id long, root long")
+    seed = spark.createDataFrame([(15, 15)], "id long, root long")
     full = {r.id: r.hops for r in bfs_levels(adj, seed).collect()}
-    assert full == {4: 0, 2: 1, 1: 2, 3: 2}
-    one = {r.id for r in bfs_levels(adj, seed, max_hops=1).collect()}
-    assert one == {2, 4}
+    assert full == {15: 0, 12: 1, 11: 2, 13: 2, 10: 3, 14: 3}
+    near = {r.id for r in bfs_levels(adj, seed, max_hops=1).collect()}
+    assert near == {15, 12}
 
 
 def test_filters_subgraph_and_degrees(spark):
     g = _graph(spark)
     assert sorted((r.src, r.dst) for r in g.filter_edges(F.col("src") > F.col("dst")).collect()) == [
-        (6, 5), (7, 5), (8, 5)]
-    sub = g.subgraph(F.col("id") != 2)
-    assert sub.vertices.count() == 7
-    assert sorted((r.src, r.dst) for r in sub.edges.collect()) == [(1, 3), (6, 5), (7, 5), (8, 5)]
-    assert {r.id: r.out_degree for r in g.out_degrees().collect()} == {1: 2, 2: 2, 6: 1, 7: 1, 8: 1}
-    assert sum(r.degree for r in g.degrees().collect()) == 2 * len(EDGES)
+        (14, 10), (15, 12), (21, 20)]
+    sub = g.subgraph(F.col("id") != 12)
+    assert sub.vertices.count() == 8
+    assert sorted((r.src, r.dst) for r in sub.edges.collect()) == [
+        (10, 11), (13, 14), (14, 10), (20, 21), (21, 20)]
+    assert {r.id: r.out_degree for r in g.out_degrees().collect()} == dict.fromkeys([*RING, *PAIR], 1)
+    assert {r.id: r.degree for r in g.degrees().collect()}[12] == 3
 
 
 def test_split_by_label(spark):
     g = _graph(spark)
-    labelled = g.map_vertices(name=F.col("name"),
-                              label=F.when(F.col("id") <= 4, F.lit(1)))
-    comp, rest = labelled.split_by_label("label", 1)
-    assert (comp.vertices.count(), comp.edges.count()) == (4, 4)
-    assert (rest.vertices.count(), rest.edges.count()) == (4, 3)
+    labelled = g.map_vertices(name=F.col("name"), label=F.when(F.col("id") < 20, F.lit("ring")))
+    comp, rest = labelled.split_by_label("label", "ring")
+    assert (comp.vertices.count(), comp.edges.count()) == (6, 6)
+    assert (rest.vertices.count(), rest.edges.count()) == (3, 2)
 
 
 def test_vertex_joins(spark):
     g = _graph(spark)
-    table = spark.createDataFrame([(3, "u3"), (4, "u4"), (5, "u5"), (99, "u99")], "id long, new string")
-    j = g.join_vertices(table, name=F.col("new"))
-    assert [r.name for r in j.vertices.orderBy("id").collect()] == [
-        "v1", "v2", "u3", "u4", "u5", "v6", "v7", "v8"]
-    o = g.outer_join_vertices(table, name=F.coalesce(F.col("new"), F.reverse(F.col("name"))))
-    assert [r.name for r in o.vertices.orderBy("id").collect()] == [
-        "1v", "2v", "u3", "u4", "u5", "6v", "7v", "8v"]
+    renamed = spark.createDataFrame([(11, "port"), (11, "quay"), (30, None), (77, "lost")], "id long, now string")
+    j = {r.id: r.name for r in g.join_vertices(renamed, name=F.col("now")).vertices.collect()}
+    assert len(j) == g.join_vertices(renamed, name=F.col("now")).vertices.count() == 9
+    assert (j[11], j[30], j[12]) == ("port", None, "city12")
+    o = {r.id: r.size for r in g.outer_join_vertices(renamed, size=F.coalesce(F.length("now"), F.lit(0))).vertices.collect()}
+    assert o == {**dict.fromkeys([*RING, *PAIR, ALONE], 0), 11: 4}
+
+
+def test_repeated_vertices_count_once(spark):
+    v = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (2, "c")], "id long, name string")
+    g = Graph.from_tables(v, spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long"))
+    assert sorted((r.id, r.name or "") for r in g.vertices.collect()) == [(1, "a"), (2, "c"), (3, "")]
 
 
 def test_defaults_for_missing_ends(spark):
@@ -93,11 +100,11 @@ def test_contracted_distances_equal_level_search(spark):
 
 def test_flood_and_propagate(spark):
     g = _graph(spark)
-    full = {r.id: r.label for r in g.flood(4).collect()}
-    assert {k for k, v in full.items() if v == 4} == {1, 2, 3, 4}
-    assert all(full[k] is None for k in (5, 6, 7, 8))
-    one = {r.id for r in g.flood(4, max_iter=1).collect() if r.label == 4}
-    assert one == {2, 4}
+    full = {r.id: r.label for r in g.flood(13).collect()}
+    assert {k for k, v in full.items() if v == 13} == set(RING)
+    assert all(full[k] is None for k in [*PAIR, ALONE])
+    one = {r.id for r in g.flood(13, max_iter=1).collect() if r.label == 13}
+    assert one == {12, 13, 14}
 
 
 def test_propagate_min_equals_components(spark):

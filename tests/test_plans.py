@@ -4,7 +4,7 @@ and read only the columns they need."""
 import os
 
 from idgraph.plans import landed, links, memberships, rules, sampling
-from idgraph.plans.rules import load_rules, rule_star_edges
+from idgraph.plans.rules import load_rules, rule_keys
 from idgraph.sources.tables import read_table
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -34,7 +34,7 @@ def test_jobs_have_clean_plans(spark, data_root):
 def test_rule_scans_read_only_rule_columns(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     records = read_table(spark, d, "id_records")
-    plan = _plan(rule_star_edges(records, load_rules(read_table(spark, d, "match_rules")), "tax_id"))
+    plan = _plan(rule_keys(records, load_rules(read_table(spark, d, "match_rules")), "tax_id"))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "Scan parquet" in line]
     assert schemas
     for line in schemas:
