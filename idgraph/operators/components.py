@@ -33,8 +33,7 @@ class NotConvergedError(RuntimeError):
 def _canonical_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     s, d = F.col(src), F.col(dst)
     return (edges.where(s.isNotNull() & d.isNotNull() & (s != d))
-            .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"))
-            .distinct())
+            .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"), F.lit(True).alias("ch")))
 
 
 def _small_star(e: DataFrame, minima) -> DataFrame:
@@ -67,18 +66,18 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
     snapshot, and a run that finds saved rounds continues from the newest one.
     The caller must choose a folder that belongs to this input alone.
 
-    ``hubs=False`` writes fewer tables per round; it suits small batches,
-    where one vertex's edges fit a task.
+    ``hubs=False`` writes fewer tables; it suits small batches that come from
+    a written table, where one vertex's edges fit a task.
     """
     saved = SnapshotTable(edges.sparkSession, progress_dir) if progress_dir else None
     e = saved.read() if saved else None
     if e is None:
-        e = _canonical_edges(edges, src, dst).withColumn("ch", F.lit(True))
+        e = _canonical_edges(edges, src, dst)
         if saved:
-            saved.commit(e)
+            saved.commit(e.distinct())
             e = saved.read()
-        else:
-            e = materialize(e)
+        elif hubs:
+            e = materialize(e.distinct())
     changed = True
     for _ in range(max_rounds):
         if not changed:

@@ -20,30 +20,32 @@ from idgraph.sources.tables import read_table
 COLUMNS = ["id", "canonical_id", "cluster_id"]
 
 
-def crosswalk_changes(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """id, action ('insert', 'update', 'delete') needed to turn ``current`` into ``fresh``."""
-    if current is None:
-        return fresh.select("id", F.lit("insert").alias("action"))
-    old = current.select("id", F.col("canonical_id").alias("o_c"), F.col("cluster_id").alias("o_n"),
-                         F.lit(True).alias("_old"))
-    new = fresh.select("id", "canonical_id", "cluster_id", F.lit(True).alias("_new"))
-    j = old.join(new, "id", "full")
-    action = (F.when(F.col("_old").isNull(), F.lit("insert"))
-              .when(F.col("_new").isNull(), F.lit("delete"))
-              .when((F.col("o_c") != F.col("canonical_id")) | (F.col("o_n") != F.col("cluster_id")),
-                    F.lit("update")))
-    return j.select("id", action.alias("action")).where(F.col("action").isNotNull())
+def changed_ids(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """What turns ``current`` into ``fresh``: one row for each ID that is inserted, updated or deleted.
+
+    Returns ``id``, ``change`` and the old and new canonical ID and cluster
+    number; the old ones are null on inserts, the new ones on deletes.
+    """
+    current = fresh.limit(0) if current is None else current
+    old, new = F.col("old"), F.col("new")
+    both = (current.select("id", F.struct("canonical_id", "cluster_id").alias("old"))
+            .join(fresh.select("id", F.struct("canonical_id", "cluster_id").alias("new")), "id", "full"))
+    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
+    return (both.select("id", change.alias("change"),
+                        old["canonical_id"].alias("old_canonical_id"), new["canonical_id"].alias("new_canonical_id"),
+                        old["cluster_id"].alias("old_cluster_id"), new["cluster_id"].alias("new_cluster_id"))
+            .where(F.col("change").isNotNull()))
 
 
 def merge_crosswalk(table: SnapshotTable, fresh: DataFrame) -> DataFrame:
     """Merge ``fresh`` into the crosswalk; commit a new snapshot only if anything changed."""
     fresh = materialize(fresh.select(*COLUMNS))
     current = table.read()
-    changes = crosswalk_changes(current, fresh)
+    changes = changed_ids(current, fresh)
     if current is None or changes.limit(1).count() > 0:
         kept = (current.join(changes, "id", "left_anti").select(*COLUMNS)
                 if current is not None else None)
-        upserts = fresh.join(changes.where(F.col("action") != "delete"), "id", "left_semi")
+        upserts = fresh.join(changes.where(F.col("change") != "delete"), "id", "left_semi")
         merged = upserts if kept is None else kept.unionByName(upserts)
         table.commit(merged)
     return table.read()

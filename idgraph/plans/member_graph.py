@@ -87,16 +87,14 @@ def absorb(state: DataFrame | None, rows: DataFrame) -> DataFrame:
     same rows twice changes nothing, and the final table does not depend on
     how rows are split into batches.
     """
-    # Both tokens of a row carry the group's text, so that one lookup finds all labels.
     tokens = membership_pairs(rows).select(F.col("group_id").alias("hub"), F.explode(F.array("id", "group_id")).alias("node"))
     if state is not None:
         tokens = tokens.join(state, "node", "left")
     known = F.col("first_node") if state is not None else F.lit(None).cast("string")
     labels = materialize(tokens.select("hub", "node", known.isNull().alias("fresh"),
                                        F.coalesce(known, F.col("node")).alias("label")).distinct())
-    hubs = labels.where("node = hub").select("hub", F.col("label").alias("lb"))
-    edges = labels.where("node != hub").join(hubs, "hub").select(F.col("label").alias("la"), "lb")
-    forest = star_forest(edges, "la", "lb", hubs=False)
+    # The labels of a row's two tokens meet at the group's own text, which is never smaller than its label.
+    forest = star_forest(labels, "hub", "label", hubs=False)
     fresh = (labels.where("fresh").select("node").distinct().join(forest.withColumnRenamed("hi", "node"), "node", "left")
              .select("node", F.coalesce(F.col("lo"), F.col("node")).alias("first_node")))
     if state is None:

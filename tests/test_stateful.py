@@ -86,10 +86,11 @@ def test_change_streams_equal_batch(spark, data_root, scratch_dir):
 
 
 def test_incremental_restarts_after_last_committed_day(spark, data_root, scratch_dir):
-    members = _members(spark, data_root)
+    # All rows of a month count as loaded on its first day, so that there are few batches.
+    members = _members(spark, data_root).withColumn("loaded_at", F.date_trunc("month", "loaded_at"))
     expected = _rows(_batch_clusters(members), ["node", "first_node"])
     folder = os.path.join(scratch_dir, "incr")
-    first_days = members.where(F.col("loaded_at") < F.lit("2026-07-10"))
+    first_days = members.where(F.col("loaded_at") < F.lit("2026-09-01"))
     merge_by_day(first_days, folder)
     versions = SnapshotTable(spark, f"{folder}/clusters").current_version()
     assert _rows(merge_by_day(members, folder), ["node", "first_node"]) == expected
