@@ -93,7 +93,8 @@ def draw_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
     sources = spark.createDataFrame(
         [(i, n, s, t, -(-r[2] // block_docs)) for i, (n, s, t, r) in enumerate(zip(names, sizes, targets, found))],
         "source_no long, name string, source_size long, target double, n_blocks long")
-    sized = (sized.join(sources, sized["source"].eqNullSafe(sources["name"]))
+    # One row for each source, as gathered above: broadcast, so that a large source stays in many tasks.
+    sized = (sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["name"]))
              .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "n_blocks"))
              .select("doc_id", "size", "source_no", "source_size", "target", "block"))
 
