@@ -14,7 +14,7 @@ collected into one array.  The aggregate is written before it is joined: only
 then are both sides of the join plain shuffles, of which adaptive execution
 splits skewed partitions.
 The rounds stop at a star forest where every vertex points at its
-component's smallest vertex.  Every round is checkpointed.
+component's smallest vertex; the round that makes it also notices it.  Every round is checkpointed.
 """
 
 from __future__ import annotations
@@ -33,25 +33,25 @@ class NotConvergedError(RuntimeError):
 def _canonical_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     s, d = F.col(src), F.col(dst)
     return (edges.where(s.isNotNull() & d.isNotNull() & (s != d))
-            .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"), F.lit(True).alias("ch")))
+            .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo")))
 
 
 def _small_star(e: DataFrame, minima) -> DataFrame:
     """Rows may repeat: without an aggregate on top they stay a plain side of the next join."""
     m = minima(e.groupBy("hi").agg(F.min("lo").alias("m")))
-    j = e.join(m, on="hi")
     # A vertex keeps one link to its minimum: the row of the minimum itself gives it.
-    smallest = F.col("lo") == F.col("m")
-    return j.select(F.when(smallest, F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"),
-                    (~smallest).alias("ch"))
+    return e.join(m, on="hi").select(
+        F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
 
 
-def _large_star(e: DataFrame, minima) -> DataFrame:
-    m = minima(e.groupBy("hi").agg(F.min("lo").alias("m"))).withColumnRenamed("hi", "lo")
+def _large_star(e: DataFrame, minima, parents: Observation) -> DataFrame:
+    """``parents`` learns whether any vertex of ``e`` has several smaller neighbours; ``deep`` marks chains."""
+    m = minima(e.groupBy("hi").agg(F.min("lo").alias("m"), F.max("lo").alias("top"))
+               .observe(parents, F.max(F.col("m") != F.col("top")).alias("several"))
+               .select(F.col("hi").alias("lo"), "m"))
     j = e.join(m, on="lo", how="left")
-    return (j.select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
-                     (F.col("ch") | F.col("m").isNotNull()).alias("ch"))
-            .groupBy("hi", "lo").agg(F.bool_or("ch").alias("ch")))
+    return (j.select(F.col("hi"), F.coalesce(F.col("m"), F.col("lo")).alias("lo"), F.col("m").isNotNull().alias("deep"))
+            .groupBy("hi", "lo").agg(F.bool_or("deep").alias("deep")))
 
 
 def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -88,16 +88,17 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             steps.append(materialize(df))
             return steps[-1]
         keep = written if hubs else (lambda df: df)
-        seen = Observation()
-        nxt = (_large_star(_small_star(e.select("hi", "lo"), keep), keep)
-               .observe(seen, F.max("ch").alias("changed")))
+        links, parents = Observation(), Observation()
+        nxt = (_large_star(_small_star(e.select("hi", "lo"), keep), keep, parents)
+               .observe(links, F.count(F.lit(1)).alias("n"), F.max("deep").alias("deep")))
         if saved:
             saved.commit(nxt)
             e = saved.read()
         else:
             done, e = e, materialize(nxt)
             discard(done)
-        changed = seen.get["changed"]
+        # One parent for every vertex, and no parent below another: these are the stars.
+        changed = links.get["n"] > 0 and (links.get["deep"] or parents.get["several"])
         for step in steps:
             discard(step)
     raise NotConvergedError(f"components did not converge in {max_rounds} rounds")

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from idgraph.operators.components import connected_components
+from idgraph.operators.components import connected_components, star_forest
 from unionfind import components
 
 
@@ -53,3 +53,10 @@ def test_hub_and_many_pairs(spark):
 
 def test_empty_edges(spark):
     assert _run(spark, [], vertices=[4]) == {4: 4}
+
+
+@pytest.mark.parametrize("pairs", [[], [(3, 3)], [(1, 2), (1, 3)], [(1, 3), (2, 3), (2, 4), (5, 4), (9, 8)]])
+def test_small_batches_reach_the_same_stars(spark, pairs):
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    found = {r.hi: r.lo for r in star_forest(edges, hubs=False).collect()}
+    assert found == {v: first for v, first in components(pairs).items() if v != first}
