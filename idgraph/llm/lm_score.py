@@ -2,10 +2,12 @@
 
 A small network guesses each word from the words on both sides.  The sum of
 the log-probabilities that it gives to the words of a document is the
-document's pseudo-likelihood.  The words it knows are the most frequent of the
-whole corpus; the others are told apart by length.  Every task trains a copy
-on randomly masked words of all its documents, and the copies are averaged,
-weighted by the words that each has seen.
+document's pseudo-likelihood.  The network tells classes of words apart: each
+of the most frequent words of the corpus is a class of its own, and the others
+are classed by length.  How likely a word is within its class follows from
+counts of all words of the corpus, a table that is joined and never gathered.
+Every task trains a copy of the network on randomly masked words of all its
+documents, and the copies are averaged, weighted by the words that each has seen.
 """
 
 from __future__ import annotations
@@ -41,15 +43,19 @@ class Vocabulary(dict):
     def __missing__(self, word: str) -> int:
         return self.known + min(len(word), LENGTHS) - 1
 
-    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, with edges around each, and the number of words of each."""
-        edge = np.full(SIDE, self.edge, np.int32)
-        parts, counts = [edge], []
+    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+        """The ids of all texts in a row, with edges around each; the number of words of each; the words."""
+        words, counts = [], []
         for text in texts:
-            words = text.lower().split()
-            counts.append(len(words))
-            parts += [np.fromiter(map(self.__getitem__, words), np.int32, len(words)), edge]
-        return np.concatenate(parts), np.array(counts, np.int64)
+            own = text.lower().split()
+            counts.append(len(own))
+            words += own
+        words = pa.array(words, pa.large_string()).dictionary_encode()
+        kinds = np.array([self[word] for word in words.dictionary.to_pylist()], np.int32)
+        ids = np.full(len(words) + SIDE * (len(texts) + 1), self.edge, np.int32)
+        places = np.arange(len(words)) + SIDE * (np.repeat(np.arange(len(texts)), counts) + 1)
+        ids[places] = kinds[words.indices.to_numpy()]
+        return ids, np.array(counts, np.int64), words
 
 
 def new_weights(edge: int, seed: int = 5) -> Weights:
@@ -108,7 +114,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary, masked: float = 0.1, rate: f
         own, squares, seen = [w.copy() for w in start], [np.zeros_like(w) for w in start], 0
         for rows in batches:
             some = [t for t in rows[0].to_pylist() if (zlib.crc32(t.encode("utf-8", "surrogatepass")) % warm_up == 0) == first]
-            ids, _ = vocabulary.ids(some)
+            ids, *_ = vocabulary.ids(some)
             draw = np.random.default_rng(len(ids))
             places = np.nonzero((ids != vocabulary.edge) & (draw.random(len(ids)) < masked))[0]
             draw.shuffle(places)
@@ -137,29 +143,71 @@ def frequent_words(texts: DataFrame, most: int) -> list[str]:
     return [r[0] for r in counts.collect()]
 
 
+def _rare_words(ids: np.ndarray, owner: np.ndarray, words: pa.DictionaryArray,
+                known: int) -> tuple[pa.Array, pa.Array]:
+    """Each word outside the frequent ones, and the numbers of the texts where it stands, one for each time."""
+    rare = np.nonzero(ids >= known)[0]
+    codes = words.indices.to_numpy()[rare]
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[rare[order]].astype(np.int32)
+    first = np.nonzero(np.diff(codes, prepend=-1))[0]
+    ends = pa.array(np.append(first, len(codes)).astype(np.int32))
+    return words.dictionary.take(pa.array(codes[first])).cast(pa.string()), pa.ListArray.from_arrays(ends, pa.array(owner))
+
+
+def chances_in_class(uses: DataFrame) -> DataFrame:
+    """``word`` and ``chance``, its log-probability among all words of its length, from ``word`` and ``texts``."""
+    counts = materialize(uses.groupBy("word").agg(F.sum(F.size("texts")).alias("n"))
+                         .withColumn("length", F.least(F.length("word"), F.lit(LENGTHS))))
+    # One row for each length.
+    classes = F.broadcast(counts.groupBy("length").agg(F.sum("n").alias("of_class")))
+    return materialize(counts.join(classes, "length").select("word", F.log(F.col("n") / F.col("of_class")).alias("chance")))
+
+
 def score_documents(docs: DataFrame, known: int = 224) -> DataFrame:
     """Train on ``docs`` and score them.
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words
     of the whole text) and ``per_word``, one row for every row of ``docs``.
-    Texts without words, and null texts, score 0.
+    Texts without words, and null texts, score 0.  The network has a class for
+    each of the ``known`` most frequent words; every other word is predicted
+    by its class and its share of that class.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     vocabulary = Vocabulary(frequent_words(texts, known))
     weights = train(texts.select("text"), vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for every text, with the score of its classes, and one for every rare word of some texts."""
+        names = ["row", "doc_id", "n_words", "classes", "word", "texts"]
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)
-                ids, counts = vocabulary.ids(rows[1].to_pylist())
-                found = log_probabilities(weights, ids, np.nonzero(ids != vocabulary.edge)[0])
+                ids, counts, words = vocabulary.ids(rows[2].to_pylist())
+                places = np.nonzero(ids != vocabulary.edge)[0]
                 owner = np.repeat(np.arange(len(counts)), counts)
-                total = np.bincount(owner, found, len(counts))
+                total = np.bincount(owner, log_probabilities(weights, ids, places), len(counts))
+                # Rows of a task are numbered without gaps.
+                first, n = rows[0][0].as_py(), len(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first + np.arange(n)), rows[1], pa.array(counts), pa.array(total),
+                     pa.nulls(n, pa.string()), pa.nulls(n, pa.list_(pa.int32()))], names)
+                rare, where = _rare_words(ids[places], owner, words, vocabulary.known)
+                n = len(rare)
                 yield pa.RecordBatch.from_arrays(
-                    [rows[0], pa.array(counts), pa.array(total), pa.array(total / np.maximum(counts, 1))],
-                    ["doc_id", "n_words", "log_likelihood", "per_word"])
-    return map_batches(texts, run, "doc_id long, n_words long, log_likelihood double, per_word double")
+                    [pa.array(np.full(n, first)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                     pa.nulls(n, pa.float64()), rare, where], names)
+
+    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = materialize(map_batches(
+        numbered, run, "row long, doc_id long, n_words long, classes double, word string, texts array<int>"))
+    uses = found.where("word IS NOT NULL").select("word", "row", "texts")
+    inside = (uses.join(chances_in_class(uses), "word").select("row", "chance", F.explode("texts").alias("text"))
+              .groupBy((F.col("row") + F.col("text")).alias("row")).agg(F.sum("chance").alias("inside")))
+    total = F.col("classes") + F.coalesce("inside", F.lit(0.0))
+    return (found.where("word IS NULL").select("row", "doc_id", "n_words", "classes").join(inside, "row", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"),
+                    (total / F.greatest("n_words", F.lit(1))).alias("per_word")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

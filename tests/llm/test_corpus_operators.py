@@ -198,6 +198,15 @@ def test_language_model_prefers_what_it_has_seen(spark, none):
     assert lm_score.score_documents(none).count() == 0
 
 
+def test_language_model_tells_rare_words_of_one_length_apart(spark):
+    texts = [(i, "the mead") for i in range(30)] + [(30, "the loch"), (None, "the loch"), (None, "the mead")]
+    found = lm_score.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), 1).collect()
+    assert len(found) == 33
+    scores = sorted(r.log_likelihood for r in found)
+    # 31 texts have the one word and two the other, and all else is equal.
+    assert np.allclose(np.diff(scores), [0, np.log(31 / 2), *[0] * 30], atol=1e-5)
+
+
 def test_archive_audit_finds_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", None if i == 5 else f"<p>{i}</p>\r\n\r\n" * (i % 9)) for i in range(200)],
                                   "page_id long, url string, html string").coalesce(2)
