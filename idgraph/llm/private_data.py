@@ -5,7 +5,9 @@ distinct value is a protected entity.  Words that stand near an entity may
 reveal it even where it is removed, such as its owner's rare name.  How much a
 word reveals is estimated from the whole corpus: the pointwise mutual
 information of word and entity, as a share of the entity's own information
-content.  Words above a threshold are marked wherever they occur.
+content.  The share is smoothed by the probability that the two don't stand
+together by chance, so that entities of one or two texts are judged as well.
+Words above a threshold are marked wherever they occur.
 """
 
 from __future__ import annotations
@@ -86,7 +88,7 @@ def _entities(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.Recor
                 after = [m[0] for m, _ in zip(WORD.finditer(text, end, end + 32 * near), range(near))]
                 pairs |= {(entity, word.lower()) for word in before + after}
             out.append(([dict(zip(("kind", "start", "stop"), s)) for s in spans],
-                        [dict(zip(("entity", "word"), p)) for p in sorted(pairs)], zlib.crc32(text.encode("utf-8", "surrogatepass"))))
+                        [dict(zip(("entity", "word"), p)) for p in sorted(pairs)], _text_key(text)))
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])
         pair = pa.struct([("entity", pa.string()), ("word", pa.string())])
         yield pa.RecordBatch.from_arrays(
@@ -98,28 +100,67 @@ def _slot(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) & (SLOTS - 1)
 
 
+def _wanted(text: str, slots: np.ndarray) -> dict[str, int]:
+    """The words of a text that pass the filter, as written, with the number in their slot."""
+    return {w: n for w in set(WORD.findall(text)) if (n := int(slots[_slot(w.lower())]))}
+
+
+def _text_key(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
+
+
+def _spread(batches: Iterator[pa.RecordBatch], most: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Texts in which words that pass the filter stand.
+
+    ``most`` says for each slot in how many texts a word can stand and still
+    disclose something.  One text more settles it, so a batch gives no further ones.
+    """
+    for batch in batches:
+        seen: dict[str, set[int]] = {}
+        for text in batch[0]:
+            text = text.as_py()
+            key = _text_key(text)
+            for word, n in _wanted(text, most).items():
+                keys = seen.setdefault(word.lower(), set())
+                if len(keys) <= n:
+                    keys.add(key)
+        rows = [(word, key) for word, keys in seen.items() for key in keys]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
+                                         ["word", "text_key"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Where words that pass the filter stand in each document."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
             text = text.as_py()
-            wanted = {w for w in set(WORD.findall(text)) if slots[_slot(w.lower())]}
+            wanted = _wanted(text, slots)
             if wanted:
-                key = zlib.crc32(text.encode("utf-8", "surrogatepass"))
-                rows += [(doc_id, m[0].lower(), m.start(), m.end(), key) for m in WORD.finditer(text) if m[0] in wanted]
+                rows += [(doc_id, m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text) if m[0] in wanted]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64()))],
-            ["doc_id", "word", "start", "stop", "text_key"])
+            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int32(), pa.int32()))],
+            ["doc_id", "word", "start", "stop"])
+
+
+def _slots(words: DataFrame, value: Column) -> np.ndarray:
+    """The largest ``value`` of the words in each slot; 0 where there are none."""
+    slots = np.zeros(SLOTS, np.int32)
+    slot = F.crc32("word").bitwiseAND(F.lit(SLOTS - 1))
+    for at, n in words.groupBy(slot.alias("slot")).agg(F.max(value.cast("int"))).collect():
+        slots[at] = n
+    return slots
 
 
-def find_private_data(docs: DataFrame, near: int = 4, support: int = 3, disclosure: float = 0.9) -> DataFrame:
+def find_private_data(docs: DataFrame, near: int = 4, disclosure: float = 0.9) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, stop in code points) for every row of ``docs``.
 
     A word counts as a term that discloses an entity if it stands within
-    ``near`` words of it in at least ``support`` different texts, and its mutual
-    information with the entity is at least ``disclosure`` of the entity's
-    information content.  Copies of a text count once.  A null text counts as
+    ``near`` words of it and its mutual information with the entity, times the
+    probability that they don't stand together by chance, is at least
+    ``disclosure`` of the entity's information content.  One of the ``2 * near``
+    neighbours is expected to belong to the entity; every text that has both
+    speaks for this one.  Copies of a text count once.  A null text counts as
     empty.  ``doc_id`` has to be unique; rows without one get the base kinds only.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
@@ -132,18 +173,22 @@ def find_private_data(docs: DataFrame, near: int = 4, support: int = 3, disclosu
              .select("text_key", "p.entity", "p.word").distinct())
     near_entity = pairs.groupBy("entity").agg(F.countDistinct("text_key").alias("of_entity"))
     near_word = pairs.groupBy("word").agg(F.countDistinct("text_key").alias("of_word"))
-    both = pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= support)
+    both = pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
     content = -F.log(F.col("of_entity") / total)
-    disclosed = F.log(F.col("together") * total / (F.col("of_word") * F.col("of_entity"))) >= disclosure * content
+    shared = F.log(F.col("together") * total / (F.col("of_word") * F.col("of_entity")))
+    disclosed = shared / (1 + 2 * near * F.exp(-F.col("together") * shared)) >= disclosure * content
     # A word stands near entities at most as often as anywhere, so no disclosing word is lost here.
     likely = materialize(both.join(near_entity, "entity").join(near_word, "word").where(disclosed)
                          .select("word", "together", "of_entity"))
-    slots = np.zeros(SLOTS, bool)
-    slots[[r[0] for r in likely.select(F.crc32("word").bitwiseAND(F.lit(SLOTS - 1))).distinct().collect()]] = True
-    placed = materialize(map_batches(texts.where("doc_id IS NOT NULL"), lambda b: _occurrences(b, slots),
-                                     "doc_id long, word string, start int, stop int, text_key long"))
-    anywhere = placed.groupBy("word").agg(F.countDistinct("text_key").alias("of_word"))
-    terms = likely.join(anywhere, "word").where(disclosed).select("word").distinct()
+    # In more texts than this, the word would disclose too little even without smoothing.
+    most = F.floor(F.col("together") * F.pow(total / F.col("of_entity"), F.lit(1 - disclosure)) + 1)
+    limits = _slots(likely, F.least(most, F.lit(2 ** 31 - 2)))
+    spread = map_batches(texts.select("text"), lambda b: _spread(b, limits), "word string, text_key long")
+    anywhere = materialize(spread.groupBy("word").agg(F.countDistinct("text_key").alias("of_word")))
+    terms = materialize(likely.join(anywhere, "word").where(disclosed).select("word").distinct())
+    slots = _slots(terms, F.lit(1))
+    placed = map_batches(texts.where("doc_id IS NOT NULL"), lambda b: _occurrences(b, slots),
+                         "doc_id long, word string, start int, stop int")
     added = (placed.join(terms, "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(
         F.struct(F.lit("term").alias("kind"), "start", "stop"))).alias("terms")))
     return found.join(added, "doc_id", "left").select("doc_id", F.concat(

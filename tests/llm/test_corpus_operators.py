@@ -189,6 +189,16 @@ def test_private_data_and_disclosing_terms(spark, none):
     assert private_data.find_private_data(none).count() == 0
 
 
+def test_a_word_discloses_an_entity_of_one_text(spark):
+    # Invented people.
+    texts = [f"the report of {words(i, 12)} is here" for i in range(3000)]
+    texts += ["the wombleton bob@home.example is here", "here the old wombleton is"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.stop]) for s in r.spans]
+             for r in private_data.find_private_data(table).where("size(spans) > 0").collect()}
+    assert found == {3000: [("email", "bob@home.example"), ("term", "wombleton")], 3001: [("term", "wombleton")]}
+
+
 def test_language_model_prefers_what_it_has_seen(spark, none):
     texts = [(i, "the cat sat on the mat and the dog sat on the rug " * 20) for i in range(60)]
     texts += [(100, "rug the on sat dog the and mat the on sat cat the " * 20), (101, None), (102, " ")]
