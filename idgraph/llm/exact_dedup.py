@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import WHITE, keep_documents, text_of
+from idgraph.llm.rows import WHITE, numbered, text_of
 from idgraph.session import fresh_path, materialize
 from idgraph.sources.tables import read_table
 
@@ -60,16 +60,17 @@ class DigestIndex:
         return groups.join(self.read().hint("merge"), "digest").select("digest", "keep_id", "group_size")
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, *also: str) -> DataFrame:
     """Compare documents with the index and with each other.
 
     Returns ``doc_id``, ``digest``, ``keep_id``, ``group_size`` and ``kept``,
     one row per row of ``docs``.  A null text counts as empty, and empty texts
     equal each other.  Rows that repeat a ``doc_id`` with the same text are one
-    document and get the same answer.  Other columns of ``docs`` are not read.
+    document and get the same answer.  Of the other columns of ``docs`` only those
+    named in ``also`` are read and returned.
     """
     digests = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                      text_digest().alias("digest")))
+                                      text_digest().alias("digest"), *also))
     # Both sides are plain scans, so adaptive execution can split a text with very many copies.
     groups = materialize(index.add(digests))
     return (digests.join(groups, "digest")
@@ -77,8 +78,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def new_documents(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return keep_documents(docs, deduplicate(docs, index).where("kept").select("doc_id").distinct())
+    """The documents that stay, with all their columns; one row of those that repeat a ``doc_id`` and text."""
+    rows = numbered(docs)
+    wanted = (deduplicate(rows, index, "_row").where("kept")
+              .groupBy("doc_id", "digest").agg(F.min("_row").alias("_row")))
+    return rows.join(wanted, "_row", "left_semi").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

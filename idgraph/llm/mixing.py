@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import WHITE, WORD, map_batches, text_of
+from idgraph.llm.rows import WHITE, WORD, map_batches, numbered, text_of
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -71,19 +71,26 @@ def draw_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
              seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Decide how often the mix takes each document.
 
-    Returns two tables.  The first has every row of ``docs``: ``doc_id``,
-    ``size`` (words), ``source_size`` and ``target``.  The second has one row
-    for each time that a document is taken: ``doc_id``, ``shard``, ``turn``
-    (1, 2, ...) and ``words``.  Documents are taken whole, but for one of each
+    Returns two tables.  The first has every row of ``docs``: ``_row``,
+    ``doc_id``, ``size`` (words), ``source_size`` and ``target``.  The second has
+    one row for each time that a document is taken: ``_row``, ``doc_id``,
+    ``lot`` (what its draws depend on), ``shard``, ``turn`` (1, 2, ...),
+    ``words`` and ``size``.  Documents are taken whole, but for one of each
     source, of which the mix takes only so many words that the target is met.
 
+    ``_row`` tells rows apart.  It is taken from ``docs`` if that has it, and
+    given out here otherwise.  Ids may be null or repeat: each row counts.
+
     ``weights`` gets the sources in code point order, null last; one number
     for each source has to fit in memory, and nothing else is gathered.  A
     null text has no words.  Sources without words, and documents without
     words, add nothing to the mix.
     """
     spark = docs.sparkSession
-    sized = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    row = F.col("_row") if "_row" in docs.columns else F.monotonically_increasing_id()
+    doc_id = F.col("doc_id").cast("long")
+    sized = materialize(docs.select(row.alias("_row"), doc_id.alias("doc_id"),
+                                    F.coalesce(doc_id, F.xxhash64(text_of())).alias("lot"),
                                     F.col("source").cast("string").alias("source"),
                                     F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")))
     found = sized.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()
@@ -95,8 +102,8 @@ def draw_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
         "source_no long, name string, source_size long, target double, n_blocks long")
     # One row for each source, as gathered above: broadcast, so that a large source stays in many tasks.
     sized = (sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["name"]))
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "n_blocks"))
-             .select("doc_id", "size", "source_no", "source_size", "target", "block"))
+             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "lot"), "n_blocks"))
+             .select("_row", "doc_id", "lot", "size", "source_no", "source_size", "target", "block"))
 
     # Every turn goes through a source's blocks in another order; the last one ends where the target is met.
     blocks = sized.groupBy("source_no", "block").agg(
@@ -121,39 +128,41 @@ def draw_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
         F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1)).alias("place"))
     drawn = drawn.join(dealt, ["source_no", "place"])
 
-    taken = sized.where("size > 0").select("doc_id", "size", "source_no", "block").join(drawn, ["source_no", "block"])
+    taken = (sized.where("size > 0").select("_row", "doc_id", "lot", "size", "source_no", "block")
+             .join(drawn, ["source_no", "block"]))
     whole = taken.where("room >= block_size").withColumn("words", F.col("size"))
-    inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    inside = Window.partitionBy("source_no", "block").orderBy(F.xxhash64(F.lit(seed + 1), "lot"), "lot", "size", "_row")
     cut = (taken.where("room < block_size")
            .withColumn("words", F.least("size", F.col("room") + F.col("size") - F.sum("size").over(
                inside.rowsBetween(Window.unboundedPreceding, 0))))
            .where("words > 0"))
-    columns = ["doc_id", "shard", "turn", "words", "size"]
-    return (sized.select("doc_id", "size", "source_size", "target"),
+    columns = ["_row", "doc_id", "lot", "shard", "turn", "words", "size"]
+    return (sized.select("_row", "doc_id", "size", "source_size", "target"),
             whole.select(*columns).unionByName(cut.select(*columns)))
 
 
 def mix(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, with a row for each time that a document is taken.
 
-    Rows of a shard lie together in random order.  ``doc_id`` has to be
-    unique where it isn't null; rows with a null ``doc_id`` are left out, as
-    nothing tells them apart.  Of the one document a source takes in part, the
-    first words remain, joined by single blanks.
+    Rows of a shard lie together in random order.  Every row of ``docs`` counts
+    as a document, also if its ``doc_id`` is null or repeats.  Of the one
+    document a source takes in part, the first words remain, joined by single
+    blanks.
     """
-    _, taken = draw_mix(docs.where(F.col("doc_id").isNotNull()), seed=seed, **options)
-    taken = materialize(taken).toDF("_doc_id", "_shard", "_turn", "_words", "_size")
+    rows = numbered(docs)
+    _, taken = draw_mix(rows, seed=seed, **options)
+    taken = materialize(taken.select("_row", *[F.col(c).alias(f"_{c}") for c in ("lot", "shard", "turn", "words", "size")]))
     words = F.slice(F.split(F.regexp_replace("text", f"^{WHITE}+", ""), f"{WHITE}+"), 1, F.col("_words").cast("int"))
-    rows = docs.join(taken, F.col("doc_id") == F.col("_doc_id")).withColumn(
+    mixed = rows.join(taken, "_row").withColumn(
         "text", F.when(F.col("_words") < F.col("_size"), F.array_join(words, " ")).otherwise(F.col("text")))
-    shuffled = rows.repartition("_shard").sortWithinPartitions(
-        "_shard", F.xxhash64(F.lit(seed), "_doc_id", "_turn"))
+    shuffled = mixed.repartition("_shard").sortWithinPartitions(
+        "_shard", F.xxhash64(F.lit(seed), "_lot", "_turn"))
     return shuffled.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with the target of its source."""
     docs, taken = draw_mix(read_table(spark, data_dir, "documents"))
-    words = taken.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return docs.join(words, "doc_id", "left").select(
+    words = taken.groupBy("_row").agg(F.sum("words").alias("taken"))
+    return docs.join(words, "_row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))

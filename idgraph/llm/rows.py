@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idgraph.session import materialize
+
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = r"[\x20\x09-\x0D]"
 #: One word: a longest run of anything else.
@@ -28,6 +30,14 @@ def keep_documents(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -
     return docs.join(wanted, docs[id_column].eqNullSafe(wanted["_wanted_id"]), "left_semi")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written, with a key of its own for every row in ``_row``.
+
+    It tells rows apart that have no id or repeat one.
+    """
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver program has it.
 

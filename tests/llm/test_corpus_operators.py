@@ -131,6 +131,23 @@ def test_mix_meets_its_targets(docs, rows, none):
     assert mixing.mix(none).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_mixed_once(spark):
+    rows = [(None, words(i, 9 + i), "s") for i in range(20)] + [(i // 3, words(100 + i // 3, 12), "s") for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # The only source gets just its own size, so the mix is the table itself.
+    assert Counter(map(tuple, mixing.mix(table, block_docs=4).collect())) == Counter(rows)
+    found, taken = mixing.draw_mix(table, block_docs=4)
+    got = found.join(taken.groupBy("_row").agg(F.sum("words").alias("taken")), "_row", "left").collect()
+    assert len(got) == len(rows) and all(r.taken == r.size for r in got)
+
+
+def test_one_row_stays_of_those_that_repeat_id_and_text(spark):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "d"), (2, "a")]
+    index = exact_dedup.DigestIndex(spark, fresh_path(spark, "digests"), buckets=4)
+    kept = exact_dedup.new_documents(spark.createDataFrame(rows, "doc_id long, text string"), index).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "a"), (None, "b"), (None, "c"), (2, "d")])
+
+
 def test_repeated_passages_equal_all_windows(docs, rows, none):
     raw = {i: (text or "").encode() for i, text, *_ in rows}
     seen = Counter(r[k:k + 400] for r in raw.values() for k in range(len(r) - 399))
