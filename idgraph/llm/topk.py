@@ -80,14 +80,14 @@ def _by_cell(batches: Iterator[pa.RecordBatch], answer: Callable) -> Iterator[pa
                 ids, parts = np.concatenate(ids), [None]
             if not parts:
                 continue
-            cutoffs = rows[4].to_numpy(zero_copy_only=False)
+            cutoffs, keys = rows[4].to_numpy(zero_copy_only=False), rows[5].to_pylist()
             for at in range(0, len(own), QUERIES):
                 some = slice(at, at + QUERIES)
                 partial = _partial_scores(matrix[some], vectors)
-                found = [(query, *x) for n, query in enumerate(own[some].tolist())
+                found = [(keys[at + n], query, *x) for n, query in enumerate(own[some].tolist())
                          for x in answer(partial[:, n], ids, query, cutoffs[some][n])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["query_id", "vec_id", "score"])
+                    [pa.array([f[k] for f in found], pa.int64()) for k in range(4)], ["row", "query_id", "vec_id", "score"])
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[int, int]]:
@@ -120,27 +120,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, cell_rows: int =
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  Ties go
     to the smaller id; a vector is no result of a query with its own id.
-    With fewer vectors than ``k``, all are returned.  Scores have to fit a
-    long.  A task holds about ``cell_rows`` vectors and a batch of queries.
+    With fewer vectors than ``k``, all are returned.  Each row of ``queries`` is
+    answered by itself, also if it repeats an id.  Scores have to fit a long.  A task holds about ``cell_rows`` vectors and a batch of queries.
     """
-    vectors, queries = materialize(vectors), materialize(queries)
+    vectors = materialize(vectors)
+    queries = materialize(queries.withColumn("row", F.monotonically_increasing_id()))
     cells = max(1, -(-vectors.count() // cell_rows))
     own = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(cells)).cast("int").alias("cell"),
-                         F.lit(False).alias("asks"), "vec_id", "v", F.lit(0.0).alias("cutoff"))
+                         F.lit(False).alias("asks"), "vec_id", "v", F.lit(0.0).alias("cutoff"),
+                         F.lit(None).cast("long").alias("row"))
 
     def phase(asked: DataFrame, answer: Callable) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))
-        dealt = own.unionByName(asked.select(every.alias("cell"), F.lit(True).alias("asks"), "vec_id", "v", "cutoff"))
+        dealt = own.unionByName(asked.select(every.alias("cell"), F.lit(True).alias("asks"), "vec_id", "v", "cutoff", "row"))
         dealt = dealt.repartition("cell").sortWithinPartitions("cell", "asks")
         return map_batches(dealt, lambda b: _by_cell(b, lambda *x: answer(*x, k)),
-                           "query_id long, vec_id long, score long")
+                           "row long, query_id long, vec_id long, score long")
 
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     ranked = F.row_number().over(order)
     gathered = phase(queries.withColumn("cutoff", F.lit(0.0)), _leaders)
     cutoffs = (gathered.withColumn("rank", ranked).where(F.col("rank") == k)
-               .select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("cutoff")))
-    asked = materialize(queries.join(cutoffs, "vec_id", "left").fillna(float("-inf"), "cutoff"))
+               .select("row", F.col("score").cast("double").alias("cutoff")))
+    asked = materialize(queries.join(cutoffs, "row", "left").fillna(float("-inf"), "cutoff")
+                        .select("vec_id", "v", "cutoff", "row"))
     return (phase(asked, _sufficient).withColumn("rank", ranked).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

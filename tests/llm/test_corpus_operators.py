@@ -177,6 +177,16 @@ def test_top_k_equals_full_scores(spark):
     assert topk.top_k(table.where("vec_id < 3"), table.where("vec_id < 1"), 5).count() == 2
 
 
+def test_a_repeated_query_gets_its_own_ranks(spark):
+    draw = np.random.default_rng(8)
+    table = topk.scaled(spark.createDataFrame([(i, [float(x) for x in draw.normal(size=8)]) for i in range(200)],
+                                              "vec_id long, embedding array<double>"))
+    query = table.where("vec_id = 7")
+    once = Counter(map(tuple, topk.top_k(table, query, 6, cell_rows=50).collect()))
+    thrice = Counter(map(tuple, topk.top_k(table, query.union(query).union(query), 6, cell_rows=50).collect()))
+    assert len(once) == 6 and thrice == Counter({r: 3 * n for r, n in once.items()})
+
+
 def test_quality_of_held_out_documents(spark, none):
     texts = [(i, words(i, 80) if i % 3 else words(i, 40).upper().replace(" ", "!! ")) for i in range(400)] + [(400, None), (401, "")]
     table = spark.createDataFrame(texts, "doc_id long, text string")
