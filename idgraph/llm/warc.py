@@ -84,13 +84,19 @@ def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
             .where(~F.col("digest").eqNullSafe(F.col("other"))).select(*keys))
 
 
+def _nth(records: DataFrame, key: str) -> DataFrame:
+    """``records`` with ``nth``, which numbers those of an archive that share ``key``."""
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy("archive", key).orderBy("position")))
+
+
 def audit(spark: SparkSession, path: str, replica: str) -> DataFrame:
     """Where the archives under ``replica`` differ from those under ``path``.
 
     One row for each damaged record: ``archive``, ``record_id``, ``status``
     (``altered``, ``missing`` or ``extra``), and ``offset`` and ``length`` on
     both sides.  A record that only moved, because one before it is gone or
-    grew, is not damaged.  Equal replicas give no row.
+    grew, is not damaged.  Of equal records in an archive, each copy counts.
+    Equal replicas give no row.
     """
     trees = [hash_tree(read_records(spark, p)) for p in (path, replica)]
     height = max(map(len, trees))
@@ -103,10 +109,13 @@ def audit(spark: SparkSession, path: str, replica: str) -> DataFrame:
         below = [t[level].withColumn("parent", parent).join(parents, ["archive", "parent"], "left_semi") for t in trees]
         suspect = materialize(_differing(*below))
     here, there = (t[0].join(suspect, ["archive", "position"], "left_semi") for t in trees)
-    same = ["archive", "digest"]
-    keys = ["archive", "record_id"]
+    # Outside the suspect places both sides are equal, so it is enough to number copies within these.
+    here, there = _nth(here, "digest"), _nth(there, "digest")
+    same = ["archive", "digest", "nth"]
     here, there = here.join(there, same, "left_anti"), there.join(here, same, "left_anti")
+    here, there = _nth(here, "record_id"), _nth(there, "record_id")
+    keys = ["archive", "record_id", "nth"]
     sides = here.select(*keys, "offset", "length").join(
         there.select(*keys, F.col("offset").alias("replica_offset"), F.col("length").alias("replica_length")), keys, "full")
     status = F.when(F.col("replica_offset").isNull(), "missing").when(F.col("offset").isNull(), "extra").otherwise("altered")
-    return sides.select(*keys, status.alias("status"), "offset", "length", "replica_offset", "replica_length")
+    return sides.select("archive", "record_id", status.alias("status"), "offset", "length", "replica_offset", "replica_length")

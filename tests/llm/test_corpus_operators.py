@@ -256,3 +256,12 @@ def test_archive_audit_finds_damage(spark):
     assert warc.audit(spark, paths[0], paths[1]).count() == 0
     assert sorted((r.record_id, r.status) for r in warc.audit(spark, paths[0], paths[2]).collect()) == [
         ("<urn:page:20>", "missing"), ("<urn:page:70>", "altered")]
+
+
+def test_archive_audit_misses_one_of_two_equal_records(spark):
+    rows = [(i, f"http://x/{i}", f"<p>{i}</p>") for i in (*range(40), 3, 3)]
+    paths = [fresh_path(spark, n) for n in ("archive", "damaged")]
+    for path, some in zip(paths, (rows, rows[:3] + rows[4:])):
+        warc.write_archives(spark.createDataFrame(some, "page_id long, url string, html string").coalesce(1), path)
+    for one, other, status in ((*paths, "missing"), (*paths[::-1], "extra")):
+        assert [(r.record_id, r.status) for r in warc.audit(spark, one, other).collect()] == [("<urn:page:3>", status)]
