@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from idgraph.functions.text import normalize_text
 from idgraph.operators.components import connected_components
 from idgraph.operators.numbering import number_keys
-from idgraph.session import materialize
+from idgraph.session import fresh_path, materialize
 from idgraph.sources.sinks import write_parquet_once
 from idgraph.sources.tables import read_table
 
@@ -151,9 +151,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Rule]]:
 
 
 def group_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ID-to-group memberships under every enabled matching rule."""
+    """ID-to-group memberships under every enabled matching rule, read from the table written for the merge jobs.
+
+    The table is ``group_members.parquet`` in a new folder, which those jobs take as their data folder.
+    """
     records, rules = _inputs(spark, data_dir)
-    return group_memberships(records, rules)
+    path = f"{fresh_path(spark, 'memberships')}/group_members.parquet"
+    return write_memberships(records, rules, path).select("id", "group_id")
 
 
 def find_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

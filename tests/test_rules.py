@@ -1,4 +1,5 @@
-from idgraph.plans.rules import Rule, duplicate_ids, group_memberships, normalize_records
+from idgraph.plans.memberships import merge_member_table
+from idgraph.plans.rules import Rule, duplicate_ids, group_by_rules, group_memberships, normalize_records
 
 RULES = [Rule("RULE1", ("email",)), Rule("RULE2", ("phone",))]
 SCHEMA = "record_id long, tax_id string, email string, phone string"
@@ -34,3 +35,10 @@ def test_normalized_ignores_case_and_spacing(spark):
         (5, "YY0000009Y", None, "9876543210")], SCHEMA)
     got = sorted(tuple(r) for r in duplicate_ids(normalize_records(records), RULES).collect())
     assert got == [("AB0000001C", "AB0000001C", 1), ("AB0000002C", "AB0000001C", 1)]
+
+
+def test_written_memberships_feed_the_merge(spark, data_root):
+    groups = group_by_rules(spark, f"{data_root}/sf0.001")
+    folder = groups.inputFiles()[0].split("/group_members.parquet/")[0]
+    merged = merge_member_table(spark, folder)
+    assert groups.count() > 0 and merged.count() > 0
