@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import map_batches, text_of
+from idgraph.llm.rows import map_batches, numbered, text_of
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -33,7 +33,8 @@ from idgraph.sources.tables import read_table
 LENGTH, GRAM, CHUNK = 400, 200, 1 << 17
 PICKS = LENGTH - GRAM + 1
 #: Size of the filter for documents whose text is needed again; it never changes.
-SLOTS = 1 << 20
+#: A prime, so that the row keys of different tasks, which start at multiples of 2 ** 33, fall apart.
+SLOTS = 1_048_573
 #: Odd constants that spread bits.
 SPREAD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
@@ -170,10 +171,12 @@ def remove_repeats(docs: DataFrame, finish: Callable[[bytes], str] | None = None
     that a cut leaves with half a character loses that half.  ``rest`` is null
     for documents that lose nothing, whose digest is in ``sha256``.  Matches
     never cross documents, and overlapping ones in one document count.  A null
-    text is empty.  ``doc_id`` has to be unique; rows without one stay whole.
+    text is empty.  Every row is a document, also if its ``doc_id`` is null or repeats.
     """
     finish = finish or (lambda raw: raw.decode("utf-8", "ignore"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")))
+    # Up to the last join, the key of the row stands for the document.
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
     survey = materialize(map_batches(
         texts, _survey, "doc_id long, n_bytes long, sha256 string, gram array<long>, stretch array<long>, "
                         "first array<int>, more array<short>"))
@@ -190,7 +193,9 @@ def remove_repeats(docs: DataFrame, finish: Callable[[bytes], str] | None = None
     runs = materialize(repeated_runs(texts, survey))
     changed = map_batches(_with_texts(texts, runs), cut, "doc_id long, spans array<array<int>>, rest string")
     return (survey.select("doc_id", "n_bytes", "sha256").join(changed, "doc_id", "left")
-            .withColumn("spans", F.coalesce("spans", F.array().cast("array<array<int>>"))))
+            .withColumn("spans", F.coalesce("spans", F.array().cast("array<array<int>>")))
+            .withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row")
+            .select("doc_id", "n_bytes", "sha256", "spans", "rest"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

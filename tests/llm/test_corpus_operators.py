@@ -162,6 +162,12 @@ def test_repeated_passages_equal_all_windows(docs, rows, none):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_passages_repeated_in_rows_without_an_id(spark):
+    shared = "".join(random.Random(6).choices("abcdefgh", k=600))
+    table = spark.createDataFrame([(None, "x" + shared), (None, shared + "y"), (1, "z" + shared)], "doc_id long, text string")
+    assert sorted(r.rest for r in suffix_dedup.remove_repeats(table).collect()) == ["x", "y", "z"]
+
+
 def test_top_k_equals_full_scores(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(40)]
