@@ -40,6 +40,7 @@ class Encoder:
     def __init__(self, folder: str, limit: int = 200_000):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         self.encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
         self.file = os.path.join(folder, "byte_bpe_50k.json")
