@@ -37,7 +37,7 @@ from idgraph.sources.tables import read_table
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "block long, links binary, repeats binary, block_links binary, block_docs binary")
 #: Characters of the documents of one block; a longer document is a block of its own.
-BLOCK = 8_000_000
+BLOCK = 2_000_000
 
 
 def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
