@@ -1,26 +1,23 @@
-"""Maintaining the membership cluster table day by day as batches load.
-
-Memberships are processed in batches by UTC day of ``loaded_at``, oldest
-first.  After each day the cluster table (node, first_node) is committed in
-one snapshot, and then the day is marked as done, by an empty file named after
-the day, its row count and a checksum of its rows.
-A restart continues with the days that are not committed.  A committed day
-whose rows have changed since is absorbed again; absorbing a day twice
-changes nothing.
+"""Maintaining the membership clusters day by day as batches load.
+
+Memberships are taken in by UTC day of ``loaded_at``, oldest first, into a
+:class:`~idgraph.plans.cluster_log.ClusterLog`.  A day is committed under its row
+count and a checksum of its rows: a restart goes on with the first day that is
+not committed, a day that was taken in is left alone, and one whose rows have
+changed since is taken in again and counts from the last committed day on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.plans.member_graph import absorb
-from idgraph.session import fresh_path
-from idgraph.sources.sinks import SnapshotTable, add_marker, markers
+from idgraph.plans.cluster_log import ClusterLog
 from idgraph.sources.tables import read_table
 from idgraph.streaming.runner import job_folder
 
-
 def day_batches(members: DataFrame) -> DataFrame:
     """``day``, ``n_rows`` and ``checksum`` of each UTC load day (a short table: one row per day of the span)."""
     return (members.where(F.col("loaded_at").isNotNull()).groupBy(F.to_date("loaded_at").alias("day"))
@@ -28,26 +25,28 @@ def day_batches(members: DataFrame) -> DataFrame:
                  F.sum(F.xxhash64("id", "group_id", "loaded_at").cast("decimal(38,0)")).alias("checksum")))
 
 
-def merge_by_day(members: DataFrame, folder: str) -> DataFrame:
-    """Absorb all days that are new or have changed, and return the cluster table."""
-    spark = members.sparkSession
-    clusters, done = SnapshotTable(spark, f"{folder}/clusters"), markers(spark, f"{folder}/days")
-    found = {r["day"]: f"{r['day']}_{r['n_rows']}_{r['checksum']}" for r in day_batches(members).collect()}
-    waiting = sorted(day for day, batch in found.items() if batch not in done)
+def merge_by_day(members: DataFrame, folder: str, left: Column | None = None, right: Column | None = None) -> ClusterLog:
+    """Take in all days that are new or have changed; ``left`` and ``right`` are the tokens that a row links."""
+    log = ClusterLog(members.sparkSession, folder)
+    done, last = log.keys(), log.last_day()
+    waiting: dict[date, list[str]] = {}
+    own_days = []
+    for day, n_rows, checksum in sorted(map(tuple, day_batches(members).collect())):
+        key = f"{day}-{n_rows}-{checksum}"
+        if key not in done:
+            own_days.append(day)
+            waiting.setdefault(max(day, last or day), []).append(key)
     if waiting:
-        # Dealt by day once, so that each batch reads its own rows only.
-        batches = fresh_path(spark, "days")
-        (members.withColumn("day", F.to_date("loaded_at")).where(F.col("day").isin(waiting))
-         .select("id", "group_id", "day").repartition("day").write.partitionBy("day").parquet(batches))
-    for day in waiting:
-        rows = spark.read.schema("id string, group_id string").parquet(f"{batches}/day={day}")
-        clusters.commit(absorb(clusters.read(), rows))
-        add_marker(spark, f"{folder}/days", found[day])
-    state = clusters.read()
-    return spark.createDataFrame([], "node string, first_node string") if state is None else state
+        day = F.to_date("loaded_at")
+        log.absorb(members.where(day.isin(own_days)).select(
+            (F.col("id") if left is None else left).alias("left"),
+            (F.col("group_id") if right is None else right).alias("right"),
+            F.greatest(day, F.lit(last)).alias("day")), waiting)
+    return log
 
 
 def incremental_merge_groups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The cluster table after every daily batch of memberships has been merged in."""
-    members = read_table(spark, data_dir, "group_members")
-    return merge_by_day(members, folder or job_folder(spark, "incremental_merge_groups", data_dir))
+    log = merge_by_day(read_table(spark, data_dir, "group_members"),
+                       folder or job_folder(spark, "incremental_merge_groups", data_dir))
+    return log.read().withColumnRenamed("name", "first_node")

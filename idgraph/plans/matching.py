@@ -6,22 +6,21 @@ Values are normalized first (case, spacing; phones to digits).  Features are
 built with joins on (ID, attribute, value) tables, so an ID with many records
 never has its values gathered into one list.  The model is Spark ML logistic
 regression; every trained model is saved to a new folder for scoring jobs.
+Scores are computed from its coefficients with plain column arithmetic.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.functions.text import normalize_text
 from idgraph.plans.reviews import unordered
-from idgraph.session import work_path
+from idgraph.session import materialize, work_path
 from idgraph.sources.tables import read_table
 
 ATTRIBUTES = {
@@ -39,6 +38,7 @@ ATTRIBUTES = {
     "surname": lambda: F.element_at(F.split(normalize_text(F.col("full_name")), " "), -1),
     "given_name": lambda: F.element_at(F.split(normalize_text(F.col("full_name")), " "), 1),
 }
+FEATURES = [*(f"{kind}_{name}" for name in ATTRIBUTES for kind in ("shared", "both")), "n_low", "n_high"]
 HOLDOUT_MODULUS = 5
 
 
@@ -52,7 +52,7 @@ def attribute_values(records: DataFrame) -> DataFrame:
 
 
 def pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """``pairs`` (id_low, id_high, ...) with a ``features`` vector column."""
+    """``pairs`` (id_low, id_high, ...) with the columns of ``FEATURES``, written."""
     vals = attribute_values(records)
     keys = pairs.select("id_low", "id_high").distinct()
     a = keys.join(vals.withColumnRenamed("tax_id", "id_low"), "id_low")
@@ -64,17 +64,14 @@ def pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     has_b = b.select("id_low", "id_high", "attr").distinct()
     both = has_a.join(has_b, ["id_low", "id_high", "attr"]).withColumn("kind", F.lit("both"))
     flags = shared.unionByName(both)
-    names = [f"{k}_{n}" for n in ATTRIBUTES for k in ("shared", "both")]
     wide = (flags.withColumn("f", F.concat_ws("_", "kind", "attr"))
-            .groupBy("id_low", "id_high").pivot("f", names).agg(F.lit(1.0)))
+            .groupBy("id_low", "id_high").pivot("f", FEATURES[:-2]).agg(F.lit(1.0)))
     counts = (records.where(F.col("tax_id").isNotNull()).groupBy("tax_id")
               .agg(F.log1p(F.count(F.lit(1))).alias("n")))
     out = (pairs.join(wide, ["id_low", "id_high"], "left")
            .join(counts.select(F.col("tax_id").alias("id_low"), F.col("n").alias("n_low")), "id_low", "left")
            .join(counts.select(F.col("tax_id").alias("id_high"), F.col("n").alias("n_high")), "id_high", "left"))
-    cols = names + ["n_low", "n_high"]
-    out = out.fillna(0.0, subset=cols)
-    return VectorAssembler(inputCols=cols, outputCol="features").transform(out)
+    return materialize(out.fillna(0.0, subset=FEATURES).select(*pairs.columns, *FEATURES))
 
 
 def labelled_pairs(reviews: DataFrame) -> DataFrame:
@@ -89,17 +86,25 @@ def labelled_pairs(reviews: DataFrame) -> DataFrame:
                     "last_review"))
 
 
-def train(features: DataFrame) -> PipelineModel:
+def held_out() -> Column:
+    """Decided pairs that no model may learn from; they measure how well it generalises."""
+    return F.col("last_review") % HOLDOUT_MODULUS == 0
+
+
+def train(features: DataFrame) -> LogisticRegressionModel:
+    """Fit on ``features`` with ``label``, except the held-out pairs."""
+    rows = features.where(~held_out()).select(F.col("label").cast("double").alias("label"), *FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    return Pipeline(stages=[lr]).fit(features.withColumn("label", F.col("label").cast("double")))
+    return lr.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
-    return scored.withColumn("score", vector_to_array("probability")[1])
+def score(model: LogisticRegressionModel) -> Column:
+    """The modelled probability that a pair with the columns of ``FEATURES`` is one person."""
+    terms = (F.lit(float(weight)) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
 
 
-def save_model(model: PipelineModel, spark: SparkSession, root: str | None = None) -> str:
+def save_model(model: LogisticRegressionModel, spark: SparkSession, root: str | None = None) -> str:
     """Save to a new folder (never overwriting) and return its path."""
     path = f"{(root or work_path(spark, 'models', 'pair_match')).rstrip('/')}/model-{uuid.uuid4().hex}"
     model.write().save(path)
@@ -108,14 +113,11 @@ def save_model(model: PipelineModel, spark: SparkSession, root: str | None = Non
 
 def learn_pair_match(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Train on decided pairs except the held-out ones and score the held-out pairs."""
-    records = read_table(spark, data_dir, "id_records")
-    pairs = labelled_pairs(read_table(spark, data_dir, "review_decisions"))
-    feats = pair_features(pairs, records).cache()
-    held = F.col("last_review") % HOLDOUT_MODULUS == 0
-    model = train(feats.where(~held))
+    decided = pair_features(labelled_pairs(read_table(spark, data_dir, "review_decisions")),
+                            read_table(spark, data_dir, "id_records"))
+    model = train(decided)
     save_model(model, spark, model_root)
-    return (score(model, feats.where(held))
-            .select("id_low", "id_high", F.col("label").cast("int"), F.col("score").cast("double")))
+    return decided.where(held_out()).select("id_low", "id_high", F.col("label").cast("int"), score(model).alias("score"))
 
 
 def candidate_pairs(members: DataFrame, max_group_ids: int = 100) -> DataFrame:
@@ -130,12 +132,18 @@ def candidate_pairs(members: DataFrame, max_group_ids: int = 100) -> DataFrame:
             .groupBy("id_low", "id_high").agg(F.count(F.lit(1)).alias("n_shared_groups")))
 
 
+def score_pairs(members: DataFrame, reviews: DataFrame, records: DataFrame,
+                model_root: str | None = None) -> DataFrame:
+    """Score every pair that shares a group or was decided by stewards; held-out decisions stay unseen."""
+    pairs = (candidate_pairs(members).join(labelled_pairs(reviews), ["id_low", "id_high"], "full")
+             .fillna(0, subset=["n_shared_groups"]))
+    features = pair_features(pairs, records)
+    model = train(features.where(F.col("label").isNotNull()))
+    save_model(model, records.sparkSession, model_root)
+    return features.select("id_low", "id_high", "n_shared_groups", score(model).alias("score"))
+
+
 def score_member_pairs(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
-    """Score every ID pair that shares a (not oversized) group with a model trained on all decisions."""
-    records = read_table(spark, data_dir, "id_records")
-    labelled = pair_features(labelled_pairs(read_table(spark, data_dir, "review_decisions")), records)
-    model = train(labelled)
-    save_model(model, spark, model_root)
-    cands = candidate_pairs(read_table(spark, data_dir, "group_members"))
-    return (score(model, pair_features(cands, records))
-            .select("id_low", "id_high", "n_shared_groups", F.col("score").cast("double")))
+    """How likely IDs that share a group, or that stewards judged, belong to one person."""
+    return score_pairs(*(read_table(spark, data_dir, name) for name in ("group_members", "review_decisions", "id_records")),
+                       model_root=model_root)

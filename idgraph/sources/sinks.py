@@ -32,19 +32,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def markers(spark: SparkSession, folder: str) -> set[str]:
-    """Names of the markers in ``folder``."""
+def folder_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the folders in ``folder``; none if it does not exist."""
     fs, p = _fs(spark, folder)
-    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()
+    return {f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()} if fs.exists(p) else set()
 
 
-def add_marker(spark: SparkSession, folder: str, name: str) -> None:
-    """Create the empty file ``name`` in ``folder``; it appears at once or not at all."""
-    fs, p = _fs(spark, f"{folder}/{name}")
-    fs.createNewFile(p)
+def add_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder; it appears at once or not at all."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
+def move_into_place(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a written folder, so that it appears complete under its final name."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     parent = d.getParent()
@@ -73,7 +74,7 @@ def write_headerless_csv(df: DataFrame, path: str, single_file: bool = False) ->
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(staging))
-    _rename(spark, staging, path)
+    move_into_place(spark, staging, path)
     return path
 
 
@@ -88,7 +89,7 @@ def write_csv_with_header(df: DataFrame, path: str, single_file: bool = False) -
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(staging))
-    _rename(spark, staging, path)
+    move_into_place(spark, staging, path)
     return path
 
 
@@ -99,7 +100,7 @@ def write_parquet_once(df: DataFrame, path: str) -> str:
         raise FileExistsError(f"output folder {path} already exists")
     staging = _staging(path)
     df.write.parquet(staging)
-    _rename(spark, staging, path)
+    move_into_place(spark, staging, path)
     return path
 
 
@@ -153,7 +154,7 @@ class SnapshotTable:
         target = f"{self.path}/v{version:08d}"
         staging = f"{self.path}/staging-{uuid.uuid4().hex}"
         df.write.parquet(staging)
-        _rename(self.spark, staging, target)
+        move_into_place(self.spark, staging, target)
         self._committed.append(target)
         self._schema = df.schema
         if len(self._committed) > 2:

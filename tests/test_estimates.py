@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from idgraph.plans import matching, memberships, quality
@@ -52,6 +53,26 @@ def test_learned_match_generalises(spark, data_root, scratch_dir):
     assert len(os.listdir(os.path.join(scratch_dir, "m"))) == 1
 
 
+def test_scores_cover_decided_pairs_and_ignore_held_out_decisions(spark, data_root, scratch_dir):
+    members, reviews, records = (read_table(spark, _dir(data_root), name)
+                                 for name in ("group_members", "review_decisions", "id_records"))
+    decided = matching.labelled_pairs(reviews)
+    held = decided.where(matching.held_out())
+    flipped = (reviews.join(held.select(F.col("last_review").alias("review_id"), F.lit(True).alias("held")), "review_id", "left")
+               .withColumn("decision", F.when(F.col("held"), F.when(F.col("decision") == "same", "different").otherwise("same"))
+                           .otherwise(F.col("decision"))).select(*reviews.columns))
+
+    def scores(decisions):
+        return {(r.id_low, r.id_high): (r.n_shared_groups, r.score)
+                for r in matching.score_pairs(members, decisions, records, os.path.join(scratch_dir, "m")).collect()}
+    found, without = scores(reviews), scores(flipped)
+    pairs = {(r.id_low, r.id_high) for r in matching.candidate_pairs(members).union(
+        decided.select("id_low", "id_high", F.lit(0))).collect()}
+    assert set(found) == pairs and any(n == 0 for n, _ in found.values())
+    assert _auc([(r.label, found[r.id_low, r.id_high][1]) for r in held.collect()]) >= 0.80
+    assert all(without[pair] == (n, pytest.approx(s, abs=1e-6)) for pair, (n, s) in found.items() if pair in without)
+
+
 def test_cluster_sample_keeps_clusters_whole(spark, data_root):
     members = read_table(spark, os.path.join(data_root, "odd"), "group_members")
     small = memberships.sample_clusters(members, 0.1, seed=3)

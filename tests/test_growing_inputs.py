@@ -20,10 +20,10 @@ def _members(spark, rows):
 
 def test_row_added_to_a_committed_day_is_absorbed(spark, scratch_dir):
     rows = [("B", "g1", "2026-07-01 01:00:00"), ("C", "g1", "2026-07-02 01:00:00")]
-    first = {r.node: r.first_node for r in merge_by_day(_members(spark, rows), scratch_dir).collect()}
+    first = {r.node: r.name for r in merge_by_day(_members(spark, rows), scratch_dir).read().collect()}
     assert first == {"B": "B", "C": "B", "g1": "B"}
     rows.append(("A", "g1", "2026-07-01 09:00:00"))
-    again = {r.node: r.first_node for r in merge_by_day(_members(spark, rows), scratch_dir).collect()}
+    again = {r.node: r.name for r in merge_by_day(_members(spark, rows), scratch_dir).read().collect()}
     assert again == {"A": "A", "B": "A", "C": "A", "g1": "A"}
 
 
