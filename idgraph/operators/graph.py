@@ -118,6 +118,18 @@ class Graph:
         joined = self.vertices.join(one_per_id(table), "id", "left")
         return Graph(joined.select("id", *[e.alias(k) for k, e in exprs.items()]), self.edges)
 
+    def contract(self, into: DataFrame) -> DataFrame:
+        """The edges between groups of vertices: ``into`` (``id``, ``into``) names each vertex's group.
+
+        A vertex without a row is its own group.  Edges within a group are
+        dropped; the others keep their direction and columns, so parallel
+        edges remain to be counted or merged.
+        """
+        into = one_per_id(into)
+        ends = (self.edges.join(into.toDF("src", "_src"), "src", "left").join(into.toDF("dst", "_dst"), "dst", "left")
+                .withColumn("src", F.coalesce("_src", "src")).withColumn("dst", F.coalesce("_dst", "dst")))
+        return ends.where("src <> dst").select(*self.edges.columns)
+
     # aggregates
     def count_vertices(self, pred: Column | None = None) -> DataFrame:
         v = self.vertices if pred is None else self.vertices.where(pred)

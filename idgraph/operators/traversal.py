@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idgraph.session import discard, materialize
+from idgraph.session import bucketed, discard, materialize
 
 _COMPACT_EVERY = 32
 
@@ -270,40 +270,69 @@ def _relax(wadj: DataFrame, sd: DataFrame) -> DataFrame:
     return dist.select("id", "root", "d")
 
 
+def _incidence(edges: DataFrame) -> DataFrame:
+    """Every edge at both of its ends: ``end``, ``other`` and ``outward``, stored by ``end``."""
+    both = F.array(F.struct(F.col("src").alias("end"), F.col("dst").alias("other"), F.lit(True).alias("outward")),
+                   F.struct(F.col("dst").alias("end"), F.col("src").alias("other"), F.lit(False).alias("outward")))
+    return bucketed(edges.select(F.inline(both)), "end")
+
+
+def _live_edges(active: DataFrame, incidence: DataFrame) -> DataFrame:
+    """The edges at active vertices (``id``, ``v``); only these vertices move to where their edges are."""
+    return active.select(F.col("id").alias("end"), F.col("v").alias("ev")).join(incidence, "end")
+
+
 def propagate(vertices: DataFrame, edges: DataFrame, update, to_src=None, to_dst=None,
               agg=F.min, max_iter: int | None = None, value: str = "value") -> DataFrame:
     """Spread vertex values along edges until no vertex changes (or ``max_iter`` rounds).
 
-    ``vertices`` has ``id`` and ``value``; ``edges`` has ``src`` and ``dst``.
-    Each round, every edge with an end that changed in the previous round
-    (every edge in the first round) may send a message: ``to_dst(s, d)`` to its
-    target and ``to_src(s, d)`` to its source, where ``s`` and ``d`` are the
+    ``vertices`` has ``id`` (one row each) and ``value``; ``edges`` has ``src``
+    and ``dst``.  Each round, every edge with an end that changed in the previous
+    round (every edge in the first round) may send a message: ``to_dst(s, d)`` to
+    its target and ``to_src(s, d)`` to its source, where ``s`` and ``d`` are the
     two ends' values; a null sends nothing.  Messages are reduced per receiver
     with ``agg`` and ``update(old, msg)`` gives the new value.  Returns
     ``id, value`` after the last round.
+
+    Edges and first values are stored once, in buckets by vertex.  A round
+    writes the vertices that changed, and joins only those and their
+    neighbours to what is stored.
     """
-    state = materialize(vertices.select("id", F.col(value).alias("v"))
-                        .withColumn("active", F.lit(True)))
-    e = edges.select("src", "dst")
-    rounds = 0
+    incidence = _incidence(edges)
+    first = bucketed(vertices.select("id", F.col(value).alias("v"), F.lit(0).alias("round")), "id")
+    versions, active, rounds = [first], first, 0
     while max_iter is None or rounds < max_iter:
-        s = state.select(F.col("id").alias("src"), F.col("v").alias("sv"), F.col("active").alias("sa"))
-        d = state.select(F.col("id").alias("dst"), F.col("v").alias("dv"), F.col("active").alias("da"))
-        live = e.join(s, "src").join(d, "dst").where(F.col("sa") | F.col("da"))
-        sends = []
-        if to_dst is not None:
-            sends.append(F.struct(F.col("dst").alias("id"), to_dst(F.col("sv"), F.col("dv")).alias("m")))
-        if to_src is not None:
-            sends.append(F.struct(F.col("src").alias("id"), to_src(F.col("sv"), F.col("dv")).alias("m")))
-        msgs = (live.select(F.explode(F.array(*sends)).alias("x")).select("x.*")
-                .where(F.col("m").isNotNull()).groupBy("id").agg(agg(F.col("m")).alias("m")))
-        joined = state.join(msgs, "id", "left")
-        new_v = F.when(F.col("m").isNotNull(), update(F.col("v"), F.col("m"))).otherwise(F.col("v"))
-        nxt = materialize(joined.select("id", new_v.alias("v"),
-                                        (~new_v.eqNullSafe(F.col("v"))).alias("active")))
-        discard(state)
-        state = nxt
+        live = _live_edges(active, incidence)
+        if rounds == 0:  # every edge is live at both ends
+            live = live.where("outward")
+        live = materialize(live)
+        # The latest value of each neighbour, and whether it is active itself.
+        asked = live.select(F.col("other").alias("id")).distinct()
+        known = materialize(_latest([v.join(asked, "id", "left_semi") for v in versions]))
+        ends = live.join(known.select(F.col("id").alias("other"), F.col("v").alias("ov"), "round"), "other")
+        pick = lambda a, b: F.when(F.col("outward"), F.col(a)).otherwise(F.col(b))
+        triplets = ends.where(F.col("outward") | (F.col("round") < rounds)).select(
+            pick("end", "other").alias("src"), pick("other", "end").alias("dst"), pick("ev", "ov").alias("sv"), pick("ov", "ev").alias("dv"))
+        s, d = F.col("sv"), F.col("dv")
+        messages = aggregate_messages(triplets, None if to_src is None else to_src(s, d),
+                                      None if to_dst is None else to_dst(s, d), agg, out_col="m")
+        receivers = known.select("id", "v").unionByName(active.select("id", "v")).distinct()
+        new = update(F.col("v"), F.col("m"))
         rounds += 1
-        if state.where(F.col("active")).limit(1).count() == 0:
+        active = materialize(messages.join(receivers, "id").select("id", F.col("v").alias("old"), new.alias("v"))
+                             .where(~F.col("v").eqNullSafe(F.col("old"))).select("id", "v", F.lit(rounds).alias("round")))
+        discard(live)
+        discard(known)
+        if active.limit(1).count() == 0:
             break
-    return state.select("id", F.col("v").alias(value))
+        versions.append(active)
+    result = materialize(_latest(versions).select("id", F.col("v").alias(value)))
+    for table in (incidence, *versions):
+        discard(table)
+    return result
+
+
+def _latest(versions: list[DataFrame]) -> DataFrame:
+    """``id``, ``v`` and ``round`` of every vertex's last version."""
+    last = F.max_by(F.struct("v", "round"), "round").alias("last")
+    return _union(versions).groupBy("id").agg(last).select("id", "last.v", "last.round")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from idgraph.operators.graph import Graph
 from idgraph.operators.traversal import (bfs_distances, bfs_levels, min_label_rounds,
                                          undirected_adjacency)
+from idgraph.plans.rules import find_duplicate_records
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -226,3 +227,31 @@ def component_depth(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("component", "n_vertices",
                     F.coalesce(F.col("n_edges"), F.lit(0)).cast("long").alias("n_edges"),
                     F.col("depth").cast("int")))
+
+
+def link_people(graph: Graph, people: DataFrame) -> DataFrame:
+    """``src_person``, ``dst_person``, ``n_links`` and ``link_types`` between the groups of records in ``people`` (id, into)."""
+    # Written, so that the links of a record with very many can be split.
+    links = graph.contract(materialize(people))
+    return (links.groupBy(F.col("src").alias("src_person"), F.col("dst").alias("dst_person"))
+            .agg(F.count(F.lit(1)).alias("n_links"), F.sort_array(F.collect_set("link_type")).alias("link_types")))
+
+
+def person_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links between people instead of between their duplicate records."""
+    edges = materialize(link_edges(_links(spark, data_dir)).select("src", "dst", "link_type"))
+    people = find_duplicate_records(spark, data_dir).select(F.col("record_id").alias("id"), F.col("canonical_record_id").alias("into"))
+    return link_people(Graph.from_edges(edges, None), people)
+
+
+def changed_record_graph(changes: DataFrame, links: DataFrame) -> Graph:
+    """Changed records and link ends as vertices, each once, however often the tables list them."""
+    rows = changes.select(F.col("record_id").alias("id"), "tax_id", "full_name")
+    types = links.where("dst_id IS NOT NULL").select(F.col("src_id").alias("id"), "link_type")
+    return (Graph.from_tables(rows, link_edges(links))
+            .outer_join_vertices(types, tax_id=F.col("tax_id"), full_name=F.col("full_name"), link_type=F.col("link_type")))
+
+
+def one_vertex_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vertices of the link graph over the raw change feed, one for each record."""
+    return changed_record_graph(read_table(spark, data_dir, "record_changes"), _links(spark, data_dir)).vertices

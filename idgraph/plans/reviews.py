@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.plans.memberships import member_duplicate_ids
@@ -53,23 +53,43 @@ def member_cluster_review_agreement(spark: SparkSession, data_dir: str) -> DataF
                  .alias("n_unclustered")))
 
 
-def rule_agreement(members: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per rule: reviewed pairs sharing one of its groups, split by current decision.
+def pairs_by_rule(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``rule``: one row for every rule of which the two IDs share a group.
 
-    Only reviewed pairs are joined to their memberships (once per side), so
+    Only the given pairs are joined to their memberships (once per side), so
     no group is ever expanded into all of its pairs.
     """
     from idgraph.plans.quality import rule_of
-    pairs = pair_outcomes(reviews).where(F.col("decision").isin("same", "different"))
     m = (members.where(F.col("id").isNotNull() & F.col("group_id").isNotNull())
          .select("id", "group_id").distinct())
     low = pairs.join(m.withColumnRenamed("id", "id_low"), "id_low")
-    shared = (low.join(m.withColumnRenamed("id", "id_high"), ["id_high", "group_id"])
-              .select("id_low", "id_high", "decision", rule_of(F.col("group_id")).alias("rule"))
-              .distinct())
-    return (shared.groupBy("rule")
-            .agg(F.count(F.when(F.col("decision") == "same", 1)).alias("n_same"),
-                 F.count(F.when(F.col("decision") == "different", 1)).alias("n_different")))
+    return (low.join(m.withColumnRenamed("id", "id_high"), ["id_high", "group_id"])
+            .select(*pairs.columns, rule_of(F.col("group_id")).alias("rule")).distinct())
+
+
+def _decision_counts() -> list[Column]:
+    return [F.count(F.when(F.col("decision") == decision, 1)).alias(f"n_{decision}") for decision in ("same", "different")]
+
+
+def rule_agreement(members: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule: reviewed pairs sharing one of its groups, split by current decision."""
+    pairs = pair_outcomes(reviews).where(F.col("decision").isin("same", "different"))
+    return pairs_by_rule(members, pairs.drop("n_reviews")).groupBy("rule").agg(*_decision_counts())
+
+
+def precision_by_month(members: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule and month of the current decision: how many of the rule's reviewed pairs are one person."""
+    latest = F.max_by(F.struct("decision", "decided_at"), F.struct("decided_at", "review_id")).alias("latest")
+    pairs = (unordered(reviews).where(F.col("decision").isNotNull()).groupBy("id_low", "id_high").agg(latest)
+             .select("id_low", "id_high", "latest.decision", F.trunc("latest.decided_at", "month").alias("month"))
+             .where(F.col("decision").isin("same", "different")))
+    return (pairs_by_rule(members, pairs).groupBy("rule", "month").agg(*_decision_counts())
+            .withColumn("precision", F.col("n_same") / (F.col("n_same") + F.col("n_different"))))
+
+
+def rule_precision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matching rule and month, how often stewards confirmed the pairs that its groups join."""
+    return precision_by_month(read_table(spark, data_dir, "group_members"), read_table(spark, data_dir, "review_decisions"))
 
 
 def rule_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def bucketed(df: DataFrame, column: str) -> DataFrame:
+    """Write ``df`` once, dealt and sorted by ``column``, so that joins on it need not shuffle it again.
+
+    There are as many buckets as shuffle partitions.
+    """
+    spark = df.sparkSession
+    path, buckets = fresh_path(spark, "bucketed"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"bucketed_{uuid.uuid4().hex}"
+    (df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+     .option("path", path).format("parquet").saveAsTable(name))
+    out = spark.table(name)
+    out._idgraph_path, out._idgraph_table = path, name
+    return out
+
+
 def discard(df: DataFrame | None) -> None:
-    """Delete the files of a table made by :func:`materialize` in this run.
+    """Delete the files of a table made by :func:`materialize` or :func:`bucketed` in this run.
 
-    Call it only on a table that no remaining plan reads.  Tables not made
-    by :func:`materialize` are left alone.
+    Call it only on a table that no remaining plan reads.  Other tables are
+    left alone.
     """
     path = getattr(df, "_idgraph_path", None) if df is not None else None
     if not path:
@@ -118,4 +133,6 @@ def discard(df: DataFrame | None) -> None:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(jpath, True)
+    if getattr(df, "_idgraph_table", None):
+        spark.sql(f"DROP TABLE {df._idgraph_table}")
     df._idgraph_path = None

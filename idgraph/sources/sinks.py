@@ -104,6 +104,21 @@ def write_parquet_once(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_parquet_together(tables: dict[str, DataFrame], path: str) -> str:
+    """Write several tables as folders under ``path``, in one commit; fail if ``path`` exists.
+
+    A reader finds either all of them or none, wherever the job stops.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"output folder {path} already exists")
+    staging = _staging(path)
+    for name, table in tables.items():
+        table.write.parquet(f"{staging}/{name}")
+    move_into_place(spark, staging, path)
+    return path
+
+
 _VERSION = re.compile(r"^v(\d{8})$")
 
 

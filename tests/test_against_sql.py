@@ -6,13 +6,13 @@ import pytest
 
 from compare import diff
 from idgraph.plans import (changes, crosswalk, incremental, landed, links, memberships, quality,
-                           reviews, rules, sampling)
+                           reviewed, reviews, rules, sampling)
 from idgraph.streaming import changes as stream_changes
 from idgraph.streaming import members as stream_members
 from idgraph.plans.reference_sql import available, reference_sql
 
 MODULES = [rules, landed, memberships, links, sampling, quality, changes, reviews, crosswalk,
-           incremental, stream_changes, stream_members]
+           incremental, reviewed, stream_changes, stream_members]
 
 
 def job(name):

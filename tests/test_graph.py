@@ -1,7 +1,11 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from idgraph.operators import traversal
 from idgraph.operators.graph import Graph
-from idgraph.operators.traversal import bfs_levels, min_label_rounds, undirected_adjacency
+from idgraph.operators.traversal import bfs_levels, min_label_rounds, propagate, undirected_adjacency
 
 # A ring of five with a tail, a pair linked both ways, and a vertex alone.
 EDGES = [(10, 11), (11, 12), (12, 13), (13, 14), (14, 10), (15, 12), (20, 21), (21, 20)]
@@ -108,7 +112,6 @@ def test_flood_and_propagate(spark):
 
 
 def test_propagate_min_equals_components(spark):
-    from idgraph.operators.traversal import propagate
     g = _graph(spark)
     v = g.vertices.select("id", F.col("id").alias("value"))
     out = propagate(v, g.edges, update=lambda old, msg: F.least(old, msg),
@@ -122,3 +125,40 @@ def test_union_clusters(spark):
     a = spark.createDataFrame([(1, 1)], "id long, cluster_id int")
     b = spark.createDataFrame([(1, 2)], "cluster_id int, id long")
     assert sorted(tuple(r) for r in union_clusters(a, b).collect()) == [(1, 1), (2, 1)]
+
+
+def _plain_propagation(values, edges, rounds):
+    """Sums of both ends' messages, edge by edge, while an end changed in the round before."""
+    active = set(values)
+    for _ in range(rounds):
+        sent = {}
+        for s, d in edges:
+            if s in values and d in values and (s in active or d in active):
+                sent.setdefault(d, []).append(values[s])
+                if values[d] > values[s]:
+                    sent.setdefault(s, []).append(1)
+        new = {v: min(values[v] + sum(ms), 50) for v, ms in sent.items()}
+        active = {v for v, x in new.items() if x != values[v]}
+        values = {**values, **new}
+    return values
+
+
+@pytest.mark.parametrize("rounds", [1, 2, 5])
+def test_propagate_matches_sending_edge_by_edge(spark, rounds):
+    """Summed messages show any edge that is sent twice or missed; parallel edges, loops and unknown ends occur."""
+    draw = random.Random(rounds)
+    edges = [(draw.randrange(30), draw.randrange(32)) for _ in range(45)] + [(1, 2), (1, 2), (3, 3)]
+    values = {v: draw.randrange(3) for v in range(30)}
+    found = propagate(spark.createDataFrame(list(values.items()), "id long, value long"),
+                      spark.createDataFrame(edges, "src long, dst long"),
+                      update=lambda old, msg: F.least(old + msg, F.lit(50)), agg=F.sum, max_iter=rounds,
+                      to_dst=lambda s, d: s, to_src=lambda s, d: F.when(d > s, 1))
+    assert {r.id: r.value for r in found.collect()} == _plain_propagation(values, edges, rounds)
+
+
+def test_propagate_leaves_edges_where_they_are_stored(spark):
+    edges = traversal._incidence(spark.range(3000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+    active = spark.range(5).withColumn("v", F.lit(1)).hint("merge")
+    plan = traversal._live_edges(active, edges)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the active vertices
