@@ -36,7 +36,7 @@ CUTS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE
 #: Stands between words and where a symbol was merged away; no token has this id.
 GAP = 0xFFFF
 #: Characters whose words are merged together.
-SLICE = 4_000_000
+SLICE = 1_000_000
 
 
 class Merges:
