@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import map_batches, text_of
+from idgraph.llm.rows import map_batches, numbered, text_of
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -196,8 +196,12 @@ def find_private_data(docs: DataFrame, near: int = 4, disclosure: float = 0.9) -
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with personal data generalised to its kind, such as ``<email>``, and disclosing terms removed."""
-    marked = find_private_data(docs, **options).toDF("_doc_id", "_spans")
+    """``docs`` with personal data generalised to its kind, such as ``<email>``, and disclosing terms removed.
+
+    Every row comes back once, also if it has no id or repeats one.
+    """
+    rows = numbered(docs)
+    marked = find_private_data(rows.select(F.col("_row").alias("doc_id"), "text"), **options).toDF("_row", "_spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,13 +213,12 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
                         out += [text[at:span["start"]], "" if span["kind"] == "term" else f"<{span['kind']}>"]
                     at = max(at, span["stop"])
                 texts.append("".join([*out, text[at:]]))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(texts, pa.string())], ["_doc_id", "_text"])
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(texts, pa.string())], ["_row", "_text"])
 
     hit = marked.where(F.size("_spans") > 0)
-    rows = docs.join(hit, docs["doc_id"] == hit["_doc_id"]).select("_doc_id", text_of(), "_spans")
-    cleaned = map_batches(rows, clean, "_doc_id long, _text string")
-    return (docs.join(cleaned, docs["doc_id"] == cleaned["_doc_id"], "left")
-            .select(*[F.coalesce("_text", "text").alias("text") if c == "text" else docs[c] for c in docs.columns]))
+    cleaned = map_batches(rows.join(hit, "_row").select("_row", text_of(), "_spans"), clean, "_row long, _text string")
+    return rows.join(cleaned, "_row", "left").select(
+        *[F.coalesce("_text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns])
 
 
 def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

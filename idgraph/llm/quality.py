@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import keep_documents, map_batches, share_package, text_of
+from idgraph.llm.rows import map_batches, numbered, share_package, text_of
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -50,15 +50,18 @@ def statistics(text: str) -> list[float]:
             *(float(np.sqrt(counts[list(c)].sum() / len(raw))) for c in CLASSES)]
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``statistics``, one row for every row of ``docs``; a null text counts as empty."""
+def document_statistics(docs: DataFrame, *also: str) -> DataFrame:
+    """``doc_id`` and its ``statistics``, one row for every row of ``docs``; a null text counts as empty.
+
+    ``also`` names whole-number columns to keep.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [statistics(t.as_py()) for t in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.list_(pa.float32()))],
-                                             ["doc_id", "statistics"])
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")), run,
-                       "doc_id long, statistics array<float>")
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.list_(pa.float32())), *batch.columns[2:]],
+                                             ["doc_id", "statistics", *also])
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *also), run,
+                       ", ".join(["doc_id long, statistics array<float>", *(f"{name} long" for name in also)]))
 
 
 def fold_of(doc_id: Column) -> Column:
@@ -160,15 +163,16 @@ def fit_quality(labelled: DataFrame, features: int = 384, width: float = 0.12, r
     return model
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", cut: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", cut: float = 0.3, *also: str) -> DataFrame:
     """Learn ``label`` from the labelled documents and score all.
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 if
     the score is at least ``cut``), one row for every row of ``docs``.
     Documents of the held-out fold are never learnt from.  Only the text is
     scored; null counts as empty.  Labels other than 0 and 1 are not used.
+    ``also`` names whole-number columns to keep.
     """
-    found = materialize(document_statistics(docs))
+    found = materialize(document_statistics(docs, *also))
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     labelled = materialize(found.join(known.where("label IN (0, 1)"), "doc_id")
                            .withColumn("fold", fold_of(F.col("doc_id")).cast("int")).where(F.col("fold") != HELD_OUT)
@@ -178,16 +182,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", cu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array(batch[1].to_pylist(), float).reshape(-1, len(CLASSES) + 11)
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(model.score(found))], ["doc_id", "score"])
-    return map_batches(found, run, "doc_id long, score double").select(
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(model.score(found)), *batch.columns[2:]],
+                                             ["doc_id", "score", *also])
+    schema = ", ".join(["doc_id long, score double", *(f"{name} long" for name in also)])
+    return map_batches(found, run, schema).select(
         "doc_id", F.coalesce(fold_of(F.col("doc_id")) == HELD_OUT, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= cut).cast("int").alias("predicted"))
+        (F.col("score") >= cut).cast("int").alias("predicted"), *also)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", cut: float = 0.3) -> DataFrame:
-    """The documents whose score is at least ``cut``, with all their columns."""
-    return keep_documents(docs, score_quality(docs, labels, label, cut).where("predicted = 1")
-                          .select("doc_id").distinct())
+    """The rows whose text scores at least ``cut``, with all their columns; each is judged by itself, also without an id."""
+    rows = numbered(docs)
+    good = score_quality(rows, labels, label, cut, "_row").where("predicted = 1")
+    return rows.join(good.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

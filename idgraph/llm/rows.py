@@ -21,15 +21,6 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids`` (its only column), all columns unchanged.
-
-    A null id matches a null id.  Rows that repeat an id stay or go together.
-    """
-    wanted = ids.toDF("_wanted_id")
-    return docs.join(wanted, docs[id_column].eqNullSafe(wanted["_wanted_id"]), "left_semi")
-
-
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs``, written, with a key of its own for every row in ``_row``.
 

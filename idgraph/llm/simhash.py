@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import keep_documents, map_batches, text_of
+from idgraph.llm.rows import map_batches, numbered, text_of
 from idgraph.operators.components import connected_components
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
@@ -191,10 +191,17 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame
 
 
 def one_per_group(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates, with all its columns."""
-    groups = near_duplicates(docs, words, bits)
-    return keep_documents(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                          .select("doc_id").distinct())
+    """One row of every group of near duplicates, with all its columns: that with the smallest id.
+
+    Rows without an id come last; of rows that repeat the id, one stays.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, bits)
+    ids = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+             .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
