@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import map_batches, numbered, share_package, text_of
+from idgraph.llm.rows import map_batches, share_package, text_key, text_of, with_columns
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def statistics(text: str) -> list[float]:
 def document_statistics(docs: DataFrame, *also: str) -> DataFrame:
     """``doc_id`` and its ``statistics``, one row for every row of ``docs``; a null text counts as empty.
 
-    ``also`` names whole-number columns to keep.
+    ``also`` names columns to keep.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,7 +61,7 @@ def document_statistics(docs: DataFrame, *also: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(found, pa.list_(pa.float32())), *batch.columns[2:]],
                                              ["doc_id", "statistics", *also])
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *also), run,
-                       ", ".join(["doc_id long, statistics array<float>", *(f"{name} long" for name in also)]))
+                       with_columns("doc_id long, statistics array<float>", docs, also))
 
 
 def fold_of(doc_id: Column) -> Column:
@@ -170,7 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", cu
     the score is at least ``cut``), one row for every row of ``docs``.
     Documents of the held-out fold are never learnt from.  Only the text is
     scored; null counts as empty.  Labels other than 0 and 1 are not used.
-    ``also`` names whole-number columns to keep.
+    ``also`` names columns to keep.
     """
     found = materialize(document_statistics(docs, *also))
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
@@ -184,17 +184,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", cu
             found = np.array(batch[1].to_pylist(), float).reshape(-1, len(CLASSES) + 11)
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(model.score(found)), *batch.columns[2:]],
                                              ["doc_id", "score", *also])
-    schema = ", ".join(["doc_id long, score double", *(f"{name} long" for name in also)])
-    return map_batches(found, run, schema).select(
+    return map_batches(found, run, with_columns("doc_id long, score double", docs, also)).select(
         "doc_id", F.coalesce(fold_of(F.col("doc_id")) == HELD_OUT, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= cut).cast("int").alias("predicted"), *also)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", cut: float = 0.3) -> DataFrame:
-    """The rows whose text scores at least ``cut``, with all their columns; each is judged by itself, also without an id."""
-    rows = numbered(docs)
-    good = score_quality(rows, labels, label, cut, "_row").where("predicted = 1")
-    return rows.join(good.select("_row"), "_row", "left_semi").select(docs.columns)
+    """The rows whose text scores at least ``cut``, with all their columns, whether or not they have an id of their own."""
+    rows = docs.withColumn("_text_key", text_key())
+    good = score_quality(rows, labels, label, cut, "_text_key").where("predicted = 1")
+    return rows.join(good.select("_text_key").distinct(), "_text_key", "left_semi").select(docs.columns)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,16 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_key() -> Column:
+    """SHA-256 of the text as it is; with the id it tells documents apart without a written copy of them."""
+    return F.unhex(F.sha2(text_of(), 256))
+
+
+def with_columns(schema: str, df: DataFrame, names: tuple[str, ...]) -> str:
+    """``schema`` and the columns ``names`` of ``df``."""
+    return ", ".join([schema, *(f"{name} {df.schema[name].dataType.simpleString()}" for name in names)])
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs``, written, with a key of its own for every row in ``_row``.
 

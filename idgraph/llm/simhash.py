@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import map_batches, numbered, text_of
+from idgraph.llm.rows import map_batches, text_key, text_of, with_columns
 from idgraph.operators.components import connected_components
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
@@ -54,14 +54,18 @@ def fingerprint(text: str, words: int = 4, seed: int = 42) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every row; a null text is empty."""
+def fingerprints(docs: DataFrame, words: int = 4, *also: str) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every row; a null text is empty.
+
+    ``also`` names columns to keep.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), words) for t in batch[1]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")), run,
-                       "doc_id long, fingerprint long")
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", *also])
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), *also), run,
+                       with_columns("doc_id long, fingerprint long", docs, also))
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -173,6 +177,18 @@ def near_links(prints: DataFrame, bits: int = 4, cell_rows: int = 50_000) -> Dat
     return map_batches(cells, lambda b: _compare(b, bits), "src long, dst long")
 
 
+def near_groups(docs: DataFrame, words: int, bits: int, *also: str) -> DataFrame:
+    """:func:`near_duplicates` with the columns ``also`` and ``component``, a fingerprint that names each group."""
+    prints = materialize(fingerprints(docs, words, *also))
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = materialize(near_links(classes.select("fingerprint"), bits))
+    labels = materialize(connected_components(links, classes.select("fingerprint"), vid="fingerprint")
+                         .join(classes, "fingerprint"))
+    firsts = materialize(labels.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = materialize(labels.join(firsts, "component").select("fingerprint", "component", "component_id"))
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
@@ -180,28 +196,21 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame
     bits; ``component_id`` is the smallest id that links reach, null only
     where all ids are.  Texts without words share fingerprint 0.
     """
-    prints = materialize(fingerprints(docs, words))
-    classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = materialize(near_links(classes.select("fingerprint"), bits))
-    labels = materialize(connected_components(links, classes.select("fingerprint"), vid="fingerprint")
-                         .join(classes, "fingerprint"))
-    firsts = materialize(labels.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    named = materialize(labels.join(firsts, "component").select("fingerprint", "component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return near_groups(docs, words, bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
-    """One row of every group of near duplicates, with all its columns: that with the smallest id.
+    """The document with the smallest id of every group of near duplicates, with all its columns.
 
-    Rows without an id come last; of rows that repeat the id, one stays.
+    Documents without an id come last, and differ by their text.  Rows that
+    repeat both id and text are one document and stay or go together.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words, bits)
-    ids = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
-             .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    rows = docs.withColumn("_text_key", text_key())
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_key")
+    first = (near_groups(rows, words, bits, "_text_key").groupBy("component").agg(F.min(order).alias("first"))
+             .select(F.col("first.doc_id").alias("_first_id"), F.col("first._text_key").alias("_first_key")))
+    same = (F.col("_text_key") == F.col("_first_key")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
+    return rows.join(first, same, "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ def test_personal_data_goes_from_every_row(spark):
         (7, "call <phone>.", "de"), (7, "fine", None), (8, None, "en")])
 
 
-def test_one_row_stays_of_each_near_copy(spark):
-    rows = [(None, "a b c d", "1"), (None, "e f g h", "2"), (None, "e f g h", "2"), (5, "a b c d", "3"), (3, "A b c d", "4"),
+def test_one_document_stays_of_each_near_copy(spark):
+    rows = [(None, "a b c d", "1"), (None, "e f g h", "2"), (None, "E f g h", "2"), (5, "a b c d", "3"), (3, "A b c d", "4"),
             (3, "a B c d", "4"), (9, "i j k l", "5"), (9, "m n o p", "6")]
     kept = Counter(r.lang for r in simhash.one_per_group(spark.createDataFrame(rows, SCHEMA)).collect())
     assert kept == Counter(["2", "4", "5", "6"])
