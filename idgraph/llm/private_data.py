@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idgraph.llm.rows import map_batches, numbered, text_of
+from idgraph.llm.rows import map_batches, numbered, text_key, text_of
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
@@ -33,7 +35,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
-#: Slots of the filter through which words pass before they are counted; its size never changes.
+#: Slots of the filters for words and for copied texts; their size never changes.
 SLOTS = 1 << 20
 
 
@@ -75,76 +77,90 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _neighbours(words: list[tuple[str, int, int]], start: int, stop: int, near: int) -> set[str]:
+    """The ``near`` words on each side of a span; ``words`` are all words of the text, with their places."""
+    before = bisect_right(words, start, key=lambda w: w[2])
+    after = bisect_left(words, stop, key=lambda w: w[1])
+    return {w[0] for w in words[max(0, before - near):before] + words[after:after + near]}
+
+
 def _entities(batches: Iterator[pa.RecordBatch], near: int) -> Iterator[pa.RecordBatch]:
     """The spans of every document, and for each entity the words up to ``near`` words away."""
     for batch in batches:
         out = []
-        for text in batch[1]:
+        for text in batch[2]:
             text = text.as_py()
             spans, pairs = base_spans(text), set()
+            words = [(m[0].lower(), *m.span()) for m in WORD.finditer(text)] if spans else []
             for kind, start, end in spans:
                 entity = f"{kind}:{re.sub('[ ().-]', '', text[start:end]) if kind in ('card', 'phone') else text[start:end].lower()}"
-                before = WORD.findall(text, max(0, start - 32 * near), start)[-near:]
-                after = [m[0] for m, _ in zip(WORD.finditer(text, end, end + 32 * near), range(near))]
-                pairs |= {(entity, word.lower()) for word in before + after}
+                pairs |= {(entity, word) for word in _neighbours(words, start, end, near)}
             out.append(([dict(zip(("kind", "start", "stop"), s)) for s in spans],
-                        [dict(zip(("entity", "word"), p)) for p in sorted(pairs)], _text_key(text)))
+                        [dict(zip(("entity", "word"), p)) for p in sorted(pairs)]))
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])
         pair = pa.struct([("entity", pa.string()), ("word", pa.string())])
         yield pa.RecordBatch.from_arrays(
-            [batch[0], *(pa.array([o[k] for o in out], t) for k, t in enumerate((pa.list_(span), pa.list_(pair), pa.int64())))],
-            ["doc_id", "spans", "pairs", "text_key"])
-
+            [batch[0], batch[1], *(pa.array([o[k] for o in out], pa.list_(t)) for k, t in enumerate((span, pair)))],
+            ["doc_id", "text_key", "spans", "pairs"])
 
-def _slot(word: str) -> int:
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) & (SLOTS - 1)
 
+def _slot(word: str | bytes) -> int:
+    return zlib.crc32(word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass")) & (SLOTS - 1)
 
-def _wanted(text: str, slots: np.ndarray) -> dict[str, int]:
-    """The words of a text that pass the filter, as written, with the number in their slot."""
-    return {w: n for w in set(WORD.findall(text)) if (n := int(slots[_slot(w.lower())]))}
 
+def _word_counts(batches: Iterator[pa.RecordBatch], copied: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word stands.
 
-def _text_key(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "surrogatepass"))
+    A text in a slot of ``copied`` may have copies elsewhere.  It comes back as it is, to be counted later.
+    """
+    for batch in batches:
+        counts, later = Counter(), []
+        for key, text in zip(batch[0].to_pylist(), batch[1]):
+            if copied is not None and copied[_slot(key)]:
+                later.append((key, text.as_py()))
+            else:
+                counts.update({word.lower() for word in set(WORD.findall(text.as_py()))})
+        n, m = len(counts), len(later)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([*counts, *[None] * m], pa.string()), pa.array([*counts.values(), *[None] * m], pa.int64()),
+             pa.array([None] * n + [k for k, _ in later], pa.binary()), pa.array([None] * n + [t for _, t in later], pa.string())],
+            ["word", "n", "text_key", "text"])
 
 
-def _spread(batches: Iterator[pa.RecordBatch], most: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Texts in which words that pass the filter stand.
+def texts_with_word(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``word`` and ``of_word``, the number of different ``texts`` in which it stands.
 
-    ``most`` says for each slot in how many texts a word can stand and still
-    disclose something.  One text more settles it, so a batch gives no further ones.
+    ``keys`` has the ``text_key`` of every row.  Only texts that may have copies are shuffled.
     """
-    for batch in batches:
-        seen: dict[str, set[int]] = {}
-        for text in batch[0]:
-            text = text.as_py()
-            key = _text_key(text)
-            for word, n in _wanted(text, most).items():
-                keys = seen.setdefault(word.lower(), set())
-                if len(keys) <= n:
-                    keys.add(key)
-        rows = [(word, key) for word, keys in seen.items() for key in keys]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
-                                         ["word", "text_key"])
+    schema = "word string, n long, text_key binary, text string"
+    copied = _slots(keys.groupBy(F.col("text_key").alias("word")).count().where("count > 1"), F.lit(1))
+    first = materialize(map_batches(texts.select("text_key", "text"), lambda b: _word_counts(b, copied), schema))
+    once = first.where("text IS NOT NULL").select("text_key", "text").dropDuplicates(["text_key"])
+    counts = first.where("word IS NOT NULL").unionByName(map_batches(once, _word_counts, schema))
+    return counts.groupBy("word").agg(F.sum("n").alias("of_word"))
+
+
+def _wanted(text: str, slots: np.ndarray) -> set[str]:
+    """The words of a text, as written, that pass the filter."""
+    return {w for w in set(WORD.findall(text)) if slots[_slot(w.lower())]}
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Where words that pass the filter stand in each document."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
+        for doc_id, key, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             text = text.as_py()
             wanted = _wanted(text, slots)
             if wanted:
-                rows += [(doc_id, m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text) if m[0] in wanted]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int32(), pa.int32()))],
-            ["doc_id", "word", "start", "stop"])
+                rows += [(doc_id, key, m[0].lower(), *m.span()) for m in WORD.finditer(text) if m[0] in wanted]
+        kinds = (pa.int64(), pa.binary(), pa.string(), pa.int32(), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
+                                         ["doc_id", "text_key", "word", "start", "stop"])
 
 
 def _slots(words: DataFrame, value: Column) -> np.ndarray:
-    """The largest ``value`` of the words in each slot; 0 where there are none."""
+    """A table of fixed size: the largest ``value`` of the words in each slot; 0 where there are none."""
     slots = np.zeros(SLOTS, np.int32)
     slot = F.crc32("word").bitwiseAND(F.lit(SLOTS - 1))
     for at, n in words.groupBy(slot.alias("slot")).agg(F.max(value.cast("int"))).collect():
@@ -161,37 +177,31 @@ def find_private_data(docs: DataFrame, near: int = 4, disclosure: float = 0.9) -
     ``disclosure`` of the entity's information content.  One of the ``2 * near``
     neighbours is expected to belong to the entity; every text that has both
     speaks for this one.  Copies of a text count once.  A null text counts as
-    empty.  ``doc_id`` has to be unique; rows without one get the base kinds only.
+    empty.  Rows without a ``doc_id`` and rows that repeat one are judged by their own text.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), text_of().alias("text"))
     found = materialize(map_batches(
         texts, lambda b: _entities(b, near),
-        "doc_id long, spans array<struct<kind string, start int, stop int>>, "
-        "pairs array<struct<entity string, word string>>, text_key long"))
-    total = F.lit(float(max(2, found.count())))
+        "doc_id long, text_key binary, spans array<struct<kind string, start int, stop int>>, "
+        "pairs array<struct<entity string, word string>>"))
+    total = F.lit(float(max(2, found.select("text_key").distinct().count())))
     pairs = (found.where(F.size("pairs") > 0).select("text_key", F.explode("pairs").alias("p"))
              .select("text_key", "p.entity", "p.word").distinct())
     near_entity = pairs.groupBy("entity").agg(F.countDistinct("text_key").alias("of_entity"))
-    near_word = pairs.groupBy("word").agg(F.countDistinct("text_key").alias("of_word"))
     both = pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together"))
     content = -F.log(F.col("of_entity") / total)
     shared = F.log(F.col("together") * total / (F.col("of_word") * F.col("of_entity")))
     disclosed = shared / (1 + 2 * near * F.exp(-F.col("together") * shared)) >= disclosure * content
-    # A word stands near entities at most as often as anywhere, so no disclosing word is lost here.
-    likely = materialize(both.join(near_entity, "entity").join(near_word, "word").where(disclosed)
-                         .select("word", "together", "of_entity"))
-    # In more texts than this, the word would disclose too little even without smoothing.
-    most = F.floor(F.col("together") * F.pow(total / F.col("of_entity"), F.lit(1 - disclosure)) + 1)
-    limits = _slots(likely, F.least(most, F.lit(2 ** 31 - 2)))
-    spread = map_batches(texts.select("text"), lambda b: _spread(b, limits), "word string, text_key long")
-    anywhere = materialize(spread.groupBy("word").agg(F.countDistinct("text_key").alias("of_word")))
-    terms = materialize(likely.join(anywhere, "word").where(disclosed).select("word").distinct())
+    terms = materialize(both.join(near_entity, "entity").join(texts_with_word(texts, found), "word")
+                        .where(disclosed).select("word").distinct())
     slots = _slots(terms, F.lit(1))
-    placed = map_batches(texts.where("doc_id IS NOT NULL"), lambda b: _occurrences(b, slots),
-                         "doc_id long, word string, start int, stop int")
-    added = (placed.join(terms, "word").groupBy("doc_id").agg(F.sort_array(F.collect_list(
-        F.struct(F.lit("term").alias("kind"), "start", "stop"))).alias("terms")))
-    return found.join(added, "doc_id", "left").select("doc_id", F.concat(
+    placed = map_batches(texts, lambda b: _occurrences(b, slots),
+                         "doc_id long, text_key binary, word string, start int, stop int")
+    # Rows with the same id and text have the same terms, which the set holds once.
+    added = (placed.join(terms, "word").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "stop"))).alias("terms")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return found.join(added, same, "left").select("doc_id", F.concat(
         "spans", F.coalesce("terms", F.array().cast("array<struct<kind string, start int, stop int>>"))).alias("spans"))
 
 
