@@ -1,10 +1,13 @@
 """Web archives (WARC), and an audit that finds where two replicas differ.
 
 Every record of an archive is hashed, in the order of its byte offset.
-Sixteen neighbours make a node, sixteen nodes the next one, up to one root for
-each archive.  Replicas with equal roots are equal.  Where roots differ, the
-audit descends, level by level, only into branches whose hashes differ, and
-ends at the damaged records.
+Neighbours make a node, whose hash covers theirs and their byte ranges within
+it; nodes make further nodes, up to one root for each archive.  A node ends
+where a hash says so, on average after sixteen children.  A lost record
+therefore changes the nodes above it alone, not those that only moved.
+Replicas with equal roots are equal.  Where roots differ, the audit descends,
+level by level, only into branches that the other side lacks, and ends at the
+damaged records.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from idgraph.session import materialize
 
 #: First line of every record, and what ends a record.
 START, END = "WARC/1.0\r\n", "\r\n\r\n"
-#: Children of a node.
-FANOUT = 16
+#: Children of a node, on average and at most; a root has no more than the former.
+FANOUT, MOST = 16, 256
 
 
 def _record(record_id: Column, url: Column, payload: Column) -> Column:
@@ -63,25 +66,47 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             .select("archive", "position", "record_id", "offset", "length", "digest"))
 
 
+def _with_parents(level: DataFrame) -> DataFrame:
+    """``level`` with ``parent``, the position at which its node starts.
+
+    A node ends after a child whose hash ends in 0, which one of sixteen does, or has ``MOST`` children.
+    """
+    order = Window.partitionBy("archive").orderBy("position")
+    runs = (level.withColumn("last", F.lag(F.col("digest").endswith("0"), 1, False).over(order).cast("int"))
+            .withColumn("run", F.sum("last").over(order)))
+    nth = F.row_number().over(Window.partitionBy("archive", "run").orderBy("position"))
+    parts = runs.withColumn("part", F.floor((nth - 1) / MOST))
+    parent = F.min("position").over(Window.partitionBy("archive", "run", "part"))
+    return parts.withColumn("parent", parent).drop("last", "run", "part")
+
+
+def _nodes(level: DataFrame) -> DataFrame:
+    """The nodes above ``level``; equal children in equal order give equal hashes, wherever they stand."""
+    children = F.sort_array(F.collect_list(F.struct("position", "offset", "length", "digest")))
+    ranges = F.transform("children", lambda c: F.concat_ws(":", c["offset"] - F.col("offset"), c["length"], c["digest"]))
+    return (level.groupBy("archive", F.col("parent").alias("position"))
+            .agg(F.min("offset").alias("offset"), F.sum("length").alias("length"), children.alias("children"))
+            .withColumn("digest", F.sha2(F.array_join(ranges, ","), 256)).drop("children"))
+
+
 def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """Levels of the trees, records first: ``archive``, ``position``, ``offset``, ``length`` and ``digest``."""
-    levels = [materialize(records)]
-    most = levels[0].agg(F.max("position")).first()[0] or 0
-    while most:
-        most //= FANOUT
-        child = F.struct("position", "offset", "length", "digest")
-        whole = F.array_join(F.transform(F.sort_array(F.collect_list(child)), lambda c: F.concat_ws(
-            ":", c["offset"], c["length"], c["digest"])), ",")
-        levels.append(materialize(levels[-1].groupBy("archive", F.floor(F.col("position") / FANOUT).alias("position")).agg(
-            F.min("offset").alias("offset"), F.sum("length").alias("length"), F.sha2(whole, 256).alias("digest"))))
-    return levels
-
-
-def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Places where the nodes of one level differ, or only one side has any."""
-    keys = ["archive", "position"]
-    return (one.select(*keys, "digest").join(other.select(*keys, F.col("digest").alias("other")), keys, "full")
-            .where(~F.col("digest").eqNullSafe(F.col("other"))).select(*keys))
+    """Levels of the trees, records first and roots last.
+
+    Each has ``archive``, ``position`` (of the first record), ``offset``, ``length``, ``digest`` and ``parent``.
+    """
+    levels = [materialize(_with_parents(records))]
+    while (levels[-1].groupBy("archive").count().agg(F.max("count")).first()[0] or 0) > FANOUT:
+        levels.append(materialize(_with_parents(_nodes(levels[-1]))))
+    levels[-1] = levels[-1].withColumn("parent", F.lit(0).cast("long"))
+    return [*levels, materialize(_nodes(levels[-1]).withColumn("parent", F.lit(0).cast("long")))]
+
+
+def _apart(here: DataFrame, there: DataFrame) -> list[DataFrame]:
+    """What each side has and the other lacks, by archive and hash; of equal nodes or records, each copy counts."""
+    here, there = _nth(here, "digest"), _nth(there, "digest")
+    same = ["archive", "digest", "nth"]
+    return [materialize(one.join(other.select(*same), same, "left_anti").drop("nth"))
+            for one, other in ((here, there), (there, here))]
 
 
 def _nth(records: DataFrame, key: str) -> DataFrame:
@@ -99,20 +124,14 @@ def audit(spark: SparkSession, path: str, replica: str) -> DataFrame:
     Equal replicas give no row.
     """
     trees = [hash_tree(read_records(spark, p)) for p in (path, replica)]
-    height = max(map(len, trees))
-    for tree in trees:
-        tree += [tree[-1]] * (height - len(tree))
-    suspect = materialize(_differing(trees[0][-1], trees[1][-1]))
-    for level in range(height - 2, -1, -1):
-        parents = suspect.withColumnRenamed("position", "parent")
-        parent = F.floor(F.col("position") / FANOUT)
-        below = [t[level].withColumn("parent", parent).join(parents, ["archive", "parent"], "left_semi") for t in trees]
-        suspect = materialize(_differing(*below))
-    here, there = (t[0].join(suspect, ["archive", "position"], "left_semi") for t in trees)
-    # Outside the suspect places both sides are equal, so it is enough to number copies within these.
-    here, there = _nth(here, "digest"), _nth(there, "digest")
-    same = ["archive", "digest", "nth"]
-    here, there = here.join(there, same, "left_anti"), there.join(here, same, "left_anti")
+    # Where one tree is higher, the descent starts at the top of the lower one.
+    top = min(map(len, trees)) - 1
+    sides = _apart(*(t[top] for t in trees))
+    for level in range(top - 1, -1, -1):
+        above = [s.select("archive", F.col("position").alias("parent")) for s in sides]
+        # Branches left out are equal on both sides, so what is left differs by the same records.
+        sides = _apart(*(t[level].join(a, ["archive", "parent"], "left_semi") for t, a in zip(trees, above)))
+    here, there = sides
     here, there = _nth(here, "record_id"), _nth(there, "record_id")
     keys = ["archive", "record_id", "nth"]
     sides = here.select(*keys, "offset", "length").join(
