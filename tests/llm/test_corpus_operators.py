@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -241,15 +242,42 @@ def test_language_model_prefers_what_it_has_seen(spark, none):
     assert lm_score.score_documents(none).count() == 0
 
 
-def test_language_model_tells_rare_words_of_one_length_apart(spark):
-    texts = [(i, "the mead") for i in range(30)] + [(30, "the loch"), (None, "the loch"), (None, "the mead")]
-    found = lm_score.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), 1).collect()
+def test_language_model_tells_rare_words_of_one_bucket_apart(spark):
+    # With one known word and three buckets, these two share a bucket.
+    one, two = [w for w in ("mead", "loch", "fell", "moor", "glen", "dale") if zlib.crc32(w.encode()) % 3 == 0][:2]
+    texts = [(i, f"the {one}") for i in range(30)] + [(30, f"the {two}"), (None, f"the {two}"), (None, f"the {one}")]
+    found = lm_score.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), 1, 3).collect()
     assert len(found) == 33
     scores = sorted(r.log_likelihood for r in found)
     # 31 texts have the one word and two the other, and all else is equal.
     assert np.allclose(np.diff(scores), [0, np.log(31 / 2), *[0] * 30], atol=1e-5)
 
 
+def test_language_model_scores_equal_guessing_word_by_word(spark, docs, rows):
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    split = [(r[0], [w for w in re.split(r"[\x20\x09-\x0D]+", (r[1] or "").lower()) if w]) for r in rows]
+    counts = Counter(w for _, words in split for w in words)
+    vocabulary = lm_score.Vocabulary(sorted(counts, key=lambda w: (-counts[w], w))[:20], 40)
+    (inputs, offset, kinds, kind_offsets, vectors, offsets), spots = lm_score.train(texts, vocabulary)
+    assert sorted(spots) == list(range(-1, vocabulary.edge))
+    buckets = Counter()
+    for word, n in counts.items():
+        buckets[vocabulary[word]] += n
+    found = {r.doc_id: r for r in lm_score.score_documents(docs, 20, 40).collect()}
+    for doc_id, words in split:
+        ids = [vocabulary.edge] * 3 + [vocabulary[w] for w in words] + [vocabulary.edge] * 3
+        total = 0.0
+        for i, word in enumerate(words):
+            near = ids[i:i + 3] + ids[i + 4:i + 7]
+            hidden = np.tanh(offset + sum(inputs[n].reshape(6, -1)[j] for j, n in enumerate(near)))
+            kind, slot = divmod(spots[vocabulary[word]], vocabulary.classes)
+            for scores, own in ((kinds @ hidden + kind_offsets, kind), (vectors[kind] @ hidden + offsets[kind], slot)):
+                total += scores[own] - np.log(np.exp(scores).sum())
+            total += np.log(counts[word] / buckets[vocabulary[word]])
+        assert found[doc_id].n_words == len(words)
+        assert np.isclose(found[doc_id].log_likelihood, total, rtol=1e-3, atol=1e-3)
+
+
 def test_archive_audit_finds_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", None if i == 5 else f"<p>{i}</p>\r\n\r\n" * (i % 9)) for i in range(200)],
                                   "page_id long, url string, html string").coalesce(2)
