@@ -18,6 +18,7 @@ from idgraph.plans.cluster_log import ClusterLog
 from idgraph.sources.tables import read_table
 from idgraph.streaming.runner import job_folder
 
+
 def day_batches(members: DataFrame) -> DataFrame:
     """``day``, ``n_rows`` and ``checksum`` of each UTC load day (a short table: one row per day of the span)."""
     return (members.where(F.col("loaded_at").isNotNull()).groupBy(F.to_date("loaded_at").alias("day"))
