@@ -15,6 +15,11 @@ then are both sides of the join plain shuffles, of which adaptive execution
 splits skewed partitions.
 The rounds stop at a star forest where every vertex points at its
 component's smallest vertex; the round that makes it also notices it.  Every round is checkpointed.
+
+A vertex with a single link, to a smaller vertex, changes nothing for the
+others.  Such leaves are set aside, and get their component's smallest vertex
+at the end.  So the rounds carry only what is not yet decided, which shrinks
+quickly, instead of all vertices.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from idgraph.session import discard, materialize
+from idgraph.session import discard, is_written, materialize
 from idgraph.sources.sinks import SnapshotTable
 
 
@@ -37,11 +42,18 @@ def _canonical_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _small_star(e: DataFrame, minima) -> DataFrame:
-    """Rows may repeat: without an aggregate on top they stay a plain side of the next join."""
-    m = minima(e.groupBy("hi").agg(F.min("lo").alias("m")))
+    """Links to each vertex's minimum; ``leaf`` marks a vertex that has no other link at all.
+
+    Rows may repeat.
+    """
+    ends = F.array(F.struct(F.col("hi").alias("hi"), F.col("lo").alias("below")),
+                   F.struct(F.col("lo").alias("hi"), F.when(F.lit(False), F.col("lo")).alias("below")))
+    m = minima(e.select(F.inline(ends)).groupBy("hi")
+               .agg(F.min("below").alias("m"), F.max("below").alias("top"), F.max(F.col("below").isNull()).alias("above"))
+               .where("m IS NOT NULL").select("hi", "m", (~F.col("above") & (F.col("m") == F.col("top"))).alias("leaf")))
     # A vertex keeps one link to its minimum: the row of the minimum itself gives it.
     return e.join(m, on="hi").select(
-        F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
+        F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"), "leaf")
 
 
 def _large_star(e: DataFrame, minima, parents: Observation) -> DataFrame:
@@ -54,6 +66,21 @@ def _large_star(e: DataFrame, minima, parents: Observation) -> DataFrame:
             .groupBy("hi", "lo").agg(F.bool_or("deep").alias("deep")))
 
 
+def worth_setting_aside(counts: Observation) -> bool:
+    """Whether the leaves (``leaves`` of ``n`` links) are so many that later rounds gain from their absence."""
+    return (counts.get["leaves"] or 0) * 8 >= max(counts.get["n"], 1)
+
+
+def _hang(leaves: list[DataFrame], forest: DataFrame) -> DataFrame:
+    """Add the rows marked ``leaf``, the last ones first: each belongs where its only neighbour does."""
+    for level in reversed(leaves):
+        above = forest.select(F.col("hi").alias("lo"), F.col("lo").alias("root"))
+        forest = forest.unionByName(materialize(
+            level.where("leaf").join(above, "lo", "left").select("hi", F.coalesce("root", "lo").alias("lo"))))
+        discard(level)
+    return forest
+
+
 def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
                 max_rounds: int = 200, progress_dir: str | None = None,
                 hubs: bool = True) -> DataFrame:
@@ -76,20 +103,27 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
         if saved:
             saved.commit(e.distinct())
             e = saved.read()
-        elif hubs:
-            e = materialize(e.distinct())
+        elif hubs and not is_written(edges):
+            e = materialize(e)
     changed = True
+    leaves: list[DataFrame] = []
     for _ in range(max_rounds):
         if not changed:
-            return e.select("hi", "lo")
+            return _hang(leaves, e.select("hi", "lo"))
         steps: list[DataFrame] = []
 
         def written(df: DataFrame) -> DataFrame:
             steps.append(materialize(df))
             return steps[-1]
         keep = written if hubs else (lambda df: df)
-        links, parents = Observation(), Observation()
-        nxt = (_large_star(_small_star(e.select("hi", "lo"), keep), keep, parents)
+        counts, links, parents = Observation(), Observation(), Observation()
+        near = written(_small_star(e.select("hi", "lo"), keep)
+                       .observe(counts, F.count(F.lit(1)).alias("n"), F.count_if("leaf").alias("leaves")))
+        # Saved rounds hold all links, so that the newest one is enough to go on from.
+        if not saved and worth_setting_aside(counts):
+            leaves.append(steps.pop())
+            near = near.where("NOT leaf")
+        nxt = (_large_star(near.select("hi", "lo"), keep, parents)
                .observe(links, F.count(F.lit(1)).alias("n"), F.max("deep").alias("deep")))
         if saved:
             saved.commit(nxt)
@@ -115,6 +149,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     themselves; without it the vertex set is the edge ends.  Direction,
     parallel edges and self-loops do not matter.
     """
+    if vertices is None:
+        # Read twice, below as well.
+        edges = materialize(edges.select(src, dst))
     forest = star_forest(edges, src, dst, max_rounds, progress_dir)
     if vertices is None:
         s, d = F.col(src), F.col(dst)

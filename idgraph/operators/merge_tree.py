@@ -11,6 +11,11 @@ but a link moves only along links that are no younger than itself.  This keeps
 what is connected on each day.  Rounds follow the logarithm of the component
 size and the number of names that one vertex has had.
 
+A vertex with a single link, to a smaller vertex, changes nothing for the
+others.  Such leaves are set aside, and look up at the end what their
+neighbour was called on the day of their link.  So the rounds carry only what
+is not yet decided.
+
 With a different number on every link instead of a day, the numbers in the
 tree are those of a spanning forest.
 """
@@ -20,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from idgraph.operators.components import NotConvergedError
+from idgraph.operators.components import NotConvergedError, worth_setting_aside
 from idgraph.session import discard, materialize
 
 
@@ -30,6 +35,38 @@ def _earliest(links: DataFrame) -> DataFrame:
                                    (F.min("lo") != F.max("lo")).alias("several"))
 
 
+def _nearest(links: DataFrame) -> DataFrame:
+    """Each vertex's oldest link to a smaller vertex; ``leaf`` if it has no other link at all."""
+    below = F.struct("day", "lo")
+    ends = F.array(F.struct(F.col("hi").alias("hi"), below.alias("below")),
+                   F.struct(F.col("lo").alias("hi"), F.when(F.lit(False), below).alias("below")))
+    return (links.select(F.inline(ends)).groupBy("hi")
+            .agg(F.min("below").alias("first"), F.max("below").alias("last"), F.max(F.col("below").isNull()).alias("above"))
+            .where("first IS NOT NULL")
+            .select("hi", "first", (~F.col("above") & (F.col("first") == F.col("last"))).alias("leaf")))
+
+
+def _hang(leaves: list[DataFrame], tree: DataFrame) -> DataFrame:
+    """Add the rows marked ``leaf``, the last ones first, under the names that hold on their days."""
+    for level in reversed(leaves):
+        above = tree.select(F.col("hi").alias("lo"), F.col("lo").alias("next"), F.col("day").alias("since"))
+        waiting, named = level.where("leaf").select("hi", "lo", "day"), []
+        while True:
+            renamed, moved = Observation(), F.coalesce(F.col("since") <= F.col("day"), F.lit(False))
+            named.append(materialize(waiting.join(above, "lo", "left")
+                                     .select("hi", F.when(moved, F.col("next")).otherwise(F.col("lo")).alias("lo"), "day",
+                                             moved.alias("moved"))
+                                     .observe(renamed, F.max("moved").alias("any"))))
+            if not renamed.get["any"]:
+                break
+            # The new name may have been given up by that day as well.
+            waiting = named[-1].where("moved").select("hi", "lo", "day")
+        for rows in named:
+            tree = tree.unionByName(rows.where("NOT moved").select("hi", "lo", "day"))
+        discard(level)
+    return tree
+
+
 def _one_each(links: DataFrame) -> DataFrame:
     return links.groupBy("hi", "lo").agg(F.min("day").alias("day"))
 
@@ -47,13 +84,19 @@ def merge_tree(links: DataFrame, src: str = "src", dst: str = "dst", day: str =
     found = links.where(s.isNotNull() & d.isNotNull() & (s != d)).select(
         F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"), F.col(day).alias("day"))
     e = materialize(_one_each(found))
+    leaves: list[DataFrame] = []
     for _ in range(max_rounds):
         # A vertex keeps its oldest link; the other ends are linked to that link's end.
-        first = materialize(_earliest(e).select("hi", "first"))
+        first, counts = materialize(_nearest(e)), Observation()
         oldest = F.col("first.lo")
-        near = e.join(first, "hi").select(
+        near = materialize(e.join(first, "hi").select(
             F.when(F.col("lo") == oldest, F.col("hi")).otherwise(F.greatest("lo", oldest)).alias("hi"),
-            F.when(F.col("lo") == oldest, oldest).otherwise(F.least("lo", oldest)).alias("lo"), "day")
+            F.when(F.col("lo") == oldest, oldest).otherwise(F.least("lo", oldest)).alias("lo"), "day", "leaf")
+            .observe(counts, F.count(F.lit(1)).alias("n"), F.count_if("leaf").alias("leaves")))
+        steps = [e, first, near]
+        if worth_setting_aside(counts):
+            leaves.append(steps.pop())
+            near = near.where("NOT leaf")
         # Then every link moves on to what its lower end was linked to by that day.
         several, moved = Observation(), Observation()
         below = materialize(_earliest(near).observe(several, F.max("several").alias("any"))
@@ -63,9 +106,9 @@ def merge_tree(links: DataFrame, src: str = "src", dst: str = "dst", day: str =
                .select("hi", F.when(moves, F.col("first.lo")).otherwise(F.col("lo")).alias("lo"), "day",
                        moves.alias("moves"))
                .groupBy("hi", "lo").agg(F.min("day").alias("day"), F.max("moves").alias("moves")))
-        done, e = e, materialize(far.observe(moved, F.max("moves").alias("any")).select("hi", "lo", "day"))
-        for step in (done, first, below):
+        e = materialize(far.observe(moved, F.max("moves").alias("any")).select("hi", "lo", "day"))
+        for step in [*steps, below]:
             discard(step)
         if not several.get["any"] and not moved.get["any"]:
-            return e.select(F.col("hi").alias("node"), F.col("lo").alias("parent"), "day")
+            return _hang(leaves, e).select(F.col("hi").alias("node"), F.col("lo").alias("parent"), "day")
     raise NotConvergedError(f"components did not converge in {max_rounds} rounds")

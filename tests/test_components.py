@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from idgraph.operators import components as searching
 from idgraph.operators.components import connected_components, star_forest
 from unionfind import components
 
@@ -60,3 +61,20 @@ def test_small_batches_reach_the_same_stars(spark, pairs):
     edges = spark.createDataFrame(pairs, "src long, dst long")
     found = {r.hi: r.lo for r in star_forest(edges, hubs=False).collect()}
     assert found == {v: first for v, first in components(pairs).items() if v != first}
+
+
+def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
+    rows, write = [], searching.materialize
+
+    def counted(df):
+        table = write(df)
+        rows.append(table.count())
+        return table
+    monkeypatch.setattr(searching, "materialize", counted)
+    order = random.Random(6).sample(range(60), 60)
+    pairs = [(2 * i, 2 * i + 1) for i in range(1000, 3000)]
+    links = pairs + list(zip(order, order[1:]))
+    forest = {r.hi: r.lo for r in star_forest(spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert forest == {v: first for v, first in components(links).items() if v != first}
+    # Every pair is written a few times, not in every round that the chain needs.
+    assert sum(rows) < 6 * len(pairs)

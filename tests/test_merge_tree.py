@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from idgraph.operators import merge_tree as merging
 from idgraph.operators.merge_tree import merge_tree
 from unionfind import components
 
@@ -51,3 +52,19 @@ def test_numbered_links_give_a_spanning_forest(spark):
 def test_no_links(spark):
     assert _tree(spark, []) == {}
     assert _tree(spark, [(1, 1, 3), (None, 2, 1), (2, None, 1)]) == {}
+
+
+def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
+    written, write = [], merging.materialize
+
+    def counted(df):
+        written.append(write(df))
+        rows.append(written[-1].count())
+        return written[-1]
+    rows = []
+    monkeypatch.setattr(merging, "materialize", counted)
+    pairs = [(2 * i, 2 * i + 1, i % 5) for i in range(1000, 3000)]
+    tree = _tree(spark, pairs + _shuffled_chain(random.Random(6), 60, 5))
+    assert all(tree[b] == (a, day) for a, b, day in pairs)
+    # Every pair is written a few times, not in every round that the chain needs.
+    assert sum(rows) < 6 * len(pairs)
