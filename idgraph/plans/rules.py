@@ -68,6 +68,32 @@ def rule_sets(records: DataFrame, rules: list[Rule], member: str) -> tuple[DataF
     return keyed, materialize(sets)
 
 
+def set_digest(rule: Rule) -> Column:
+    """128 bits of SHA-256 that stand for the rule and a record's attribute values; null if one of them is null.
+
+    Each value follows its length, so that different values never give the same text.
+    """
+    values = [attribute(a).cast("string") for a in rule.attributes]
+    parts = [part for v in values for part in (F.octet_length(v).cast("string"), F.lit(":"), v)]
+    return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{rule.name}:"), *parts), 256), 1, 32))
+
+
+def set_links(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
+    """``rule``, ``member``, ``first``: the members of each candidate set with its smallest one; rows may repeat.
+
+    The smallest member has no row of its own.  Sets are told apart by a
+    digest, so that no attribute texts are shuffled.  ``records`` is read
+    twice: it should be a table, or cheap to compute from one.
+    """
+    sets = F.array(*[F.struct(F.lit(rule.name).alias("rule"), set_digest(rule).alias("set")) for rule in rules])
+    keyed = (records.where(F.col(member).isNotNull()).select(F.col(member).alias("member"), F.inline(sets))
+             .where("set IS NOT NULL"))
+    # Written, so that the join has plain sides: a value that very many records share can then be split.
+    firsts = materialize(keyed.groupBy("set").agg(F.min("member").alias("first"), F.max("member").alias("last"))
+                         .where(F.col("first") < F.col("last")).drop("last"))
+    return keyed.join(firsts, "set").where("member <> first").select("rule", "member", "first")
+
+
 def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
     """(member, first): each member of a kept set linked to the set's smallest member.
 
@@ -77,9 +103,7 @@ def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataF
     if not rules:
         kind = records.schema[member].dataType.simpleString()
         return records.sparkSession.createDataFrame([], f"member {kind}, first {kind}")
-    keyed, sets = rule_sets(records, rules, member)
-    return (keyed.join(sets, ["rule", "key"]).select("member", "first")
-            .where(F.col("member") != F.col("first")).distinct())
+    return set_links(records, rules, member).select("member", "first").distinct()
 
 
 def group_memberships(records: DataFrame, rules: list[Rule], member: str = "tax_id") -> DataFrame:
@@ -115,6 +139,7 @@ def string_clusters(edges: DataFrame) -> DataFrame:
     IDs get dense keys in binary order, so the component's smallest key is
     its smallest ID; clusters are numbered by that ID.
     """
+    edges = materialize(edges)  # read twice
     ends = edges.select(F.explode(F.array("member", "first")).alias("node"))
     keys = number_keys(ends, ["node"], "key")
     a = keys.select(F.col("node").alias("member"), F.col("key").alias("src"))

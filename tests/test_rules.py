@@ -1,5 +1,6 @@
 from idgraph.plans.memberships import merge_member_table
-from idgraph.plans.rules import Rule, duplicate_ids, group_by_rules, group_memberships, normalize_records
+from idgraph.plans.rules import (Rule, duplicate_ids, group_by_rules, group_memberships, normalize_records,
+                                 rule_star_edges)
 
 RULES = [Rule("RULE1", ("email",)), Rule("RULE2", ("phone",))]
 SCHEMA = "record_id long, tax_id string, email string, phone string"
@@ -42,3 +43,14 @@ def test_written_memberships_feed_the_merge(spark, data_root):
     folder = groups.inputFiles()[0].split("/group_members.parquet/")[0]
     merged = merge_member_table(spark, folder)
     assert groups.count() > 0 and merged.count() > 0
+
+
+def test_links_are_found_without_shuffling_attribute_texts(spark):
+    rules = [Rule("RULE1", ("email", "phone"))]
+    # Values made up for the test: joined without their lengths, those of records 1 and 2 would be equal.
+    records = spark.createDataFrame([(1, "1", "a1:", "b"), (2, "2", "a", "1:b"), (3, "3", "a", "1:b"), (4, "4", "a", None)], SCHEMA)
+    links = rule_star_edges(records, rules, "tax_id")
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("key#" in line for line in shuffled)
+    assert [tuple(r) for r in links.collect()] == [("3", "2")]
