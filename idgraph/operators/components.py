@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from idgraph.session import discard, is_written, materialize
+from idgraph.session import discard, materialize
 from idgraph.sources.sinks import SnapshotTable
 
 
@@ -99,11 +99,12 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
     saved = SnapshotTable(edges.sparkSession, progress_dir) if progress_dir else None
     e = saved.read() if saved else None
     if e is None:
-        e = _canonical_edges(edges, src, dst)
+        # A leaf set aside in the first round has one row only if links do not repeat.
+        e = _canonical_edges(edges, src, dst).distinct()
         if saved:
-            saved.commit(e.distinct())
+            saved.commit(e)
             e = saved.read()
-        elif hubs and not is_written(edges):
+        elif hubs:
             e = materialize(e)
     changed = True
     leaves: list[DataFrame] = []

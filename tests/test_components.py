@@ -78,3 +78,9 @@ def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
     assert forest == {v: first for v, first in components(links).items() if v != first}
     # Every pair is written a few times, not in every round that the chain needs.
     assert sum(rows) < 6 * len(pairs)
+
+
+@pytest.mark.parametrize("hubs", [True, False])
+def test_repeated_links_give_each_vertex_one_row(spark, hubs):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (4, 3), (3, 5), (3, 4)], "src long, dst long")
+    assert sorted(map(tuple, star_forest(edges, hubs=hubs).collect())) == [(2, 1), (4, 3), (5, 3)]
