@@ -12,22 +12,20 @@ from pyspark.sql import functions as F
 
 from idgraph.operators.components import connected_components
 from idgraph.operators.numbering import number_keys
-from idgraph.plans.rules import load_rules, rule_sets
+from idgraph.plans.rules import load_rules, set_links
 from idgraph.session import materialize
 from idgraph.sources.tables import read_table
 
 
 def trial_clusters(records: DataFrame, rules: list, trials: list[set[str]]) -> DataFrame:
     """``trial``, ``id`` and ``component`` (numbers) of every ID in a cluster; trial t uses the rules ``trials[t]``."""
-    spark, n = records.sparkSession, len(trials)
-    uses = spark.createDataFrame([(r.name, [t for t, used in enumerate(trials) if r.name in used]) for r in rules],
-                                 "rule string, trials array<int>")
-    keyed, sets = rule_sets(records, rules, "tax_id")
-    stars = materialize(keyed.join(sets, ["rule", "key"]).where("member <> first").select("rule", "member", "first").distinct())
+    n = len(trials)
+    stars = materialize(set_links(records, rules, "tax_id").groupBy("member", "first").agg(F.collect_set("rule").alias("rules")))
     keys = number_keys(stars.select(F.explode(F.array("member", "first")).alias("node")), ["node"], "key")
-    # One row for each rule: a bound set by the rules, not by the data.
-    links = (stars.join(F.broadcast(uses), "rule").join(keys.toDF("member", "a"), "member").join(keys.toDF("first", "b"), "first")
-             .select("a", "b", F.explode("trials").alias("trial")))
+    # One entry for each trial: a bound set by the rules, not by the data.
+    of_trials = [F.when(F.arrays_overlap("rules", F.array(*map(F.lit, sorted(used)))), F.lit(t)) for t, used in enumerate(trials) if used]
+    links = (stars.join(keys.toDF("member", "a"), "member").join(keys.toDF("first", "b"), "first")
+             .select("a", "b", F.explode(F.array_compact(F.array(*of_trials))).alias("trial")))
     found = connected_components(links.select((F.col("a") * n + F.col("trial")).alias("src"), (F.col("b") * n + F.col("trial")).alias("dst")))
     return materialize(found.select((F.col("id") % n).cast("int").alias("trial"), F.floor(F.col("id") / n).alias("id"), "component"))
 
