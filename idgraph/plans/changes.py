@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idgraph.plans.rules import duplicate_ids, load_rules
+from idgraph.session import materialize
 from idgraph.sources.sinks import SnapshotTable
 from idgraph.sources.tables import read_table
 
@@ -138,4 +139,4 @@ def refresh_duplicate_ids_after_changes(spark: SparkSession, data_dir: str) -> D
     records = read_table(spark, data_dir, "id_records")
     changes = read_table(spark, data_dir, "record_changes")
     rules = load_rules(read_table(spark, data_dir, "match_rules"))
-    return duplicate_ids(master_after_changes(records, changes), rules)
+    return duplicate_ids(materialize(master_after_changes(records, changes)), rules)
