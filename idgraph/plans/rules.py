@@ -2,16 +2,17 @@
 
 A rule names attribute columns (``address.x`` names a field of the address
 struct).  Records whose listed attributes are all non-null and equal form a
-candidate set.  Sets of all rules are formed in one aggregate, whose partial
-aggregation absorbs hot attribute values; members are then linked to the
-set's smallest member (a star), never expanded into all pairs.
+candidate set.  Its members are linked to one of them, never expanded into all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -78,20 +79,42 @@ def set_digest(rule: Rule) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{rule.name}:"), *parts), 256), 1, 32))
 
 
+def link_within_batches(keyed: DataFrame) -> DataFrame:
+    """Add ``near``, a member with the same ``set`` that the task has just seen, and ``apart``, a number for each row with one.
+
+    Of each set, one row without them is left in a batch.
+    """
+    # Defined here, so that workers get the function itself and need not import this package.
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, rows = batch["set"].dictionary_encode().indices.to_numpy(), np.arange(batch.num_rows)
+            first = np.zeros(batch.num_rows, dtype=np.int64)
+            first[sets[::-1]] = rows[::-1]
+            own = first[sets] == rows
+            near = batch["member"].take(pa.array(first[sets], mask=own))
+            yield pa.RecordBatch.from_arrays([*batch.columns, near, pa.array(rows, pa.int32(), mask=own)],
+                                             names=[*batch.schema.names, "near", "apart"])
+
+    columns = {field.name: field.dataType.simpleString() for field in keyed.schema}
+    schema = columns | {"near": columns["member"], "apart": "int"}
+    return keyed.mapInArrow(linked, ", ".join(f"{name} {kind}" for name, kind in schema.items()))
+
+
 def set_links(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
-    """``rule``, ``member``, ``first``: the members of each candidate set with its smallest one; rows may repeat.
+    """``rule``, ``member``, ``first``: links that join the members of each candidate set; rows may repeat.
 
-    The smallest member has no row of its own.  Sets are told apart by a
-    digest, so that no attribute texts are shuffled.  ``records`` is read
-    twice: it should be a table, or cheap to compute from one.
+    Sets are told apart by a digest, so that no attribute texts are shuffled.
+    The records are read and shuffled once.  Members that a task sees together
+    are linked before the shuffle.  So a value that very many records share
+    leaves few rows, which are linked to the smallest member among them.
     """
     sets = F.array(*[F.struct(F.lit(rule.name).alias("rule"), set_digest(rule).alias("set")) for rule in rules])
     keyed = (records.where(F.col(member).isNotNull()).select(F.col(member).alias("member"), F.inline(sets))
              .where("set IS NOT NULL"))
-    # Written, so that the join has plain sides: a value that very many records share can then be split.
-    firsts = materialize(keyed.groupBy("set").agg(F.min("member").alias("first"), F.max("member").alias("last"))
-                         .where(F.col("first") < F.col("last")).drop("last"))
-    return keyed.join(firsts, "set").where("member <> first").select("rule", "member", "first")
+    # A row that has its link already is a group of its own, wherever it goes.
+    smallest = F.min("member").over(Window.partitionBy("set", "apart"))
+    return (link_within_batches(keyed).select("rule", "member", F.coalesce("near", smallest).alias("first"))
+            .where("member <> first"))
 
 
 def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:

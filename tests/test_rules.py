@@ -1,6 +1,6 @@
 from idgraph.plans.memberships import merge_member_table
-from idgraph.plans.rules import (Rule, duplicate_ids, group_by_rules, group_memberships, normalize_records,
-                                 rule_star_edges)
+from idgraph.plans.rules import (Rule, duplicate_ids, group_by_rules, group_memberships, link_within_batches,
+                                 long_clusters, normalize_records, rule_star_edges, set_links)
 
 RULES = [Rule("RULE1", ("email",)), Rule("RULE2", ("phone",))]
 SCHEMA = "record_id long, tax_id string, email string, phone string"
@@ -54,3 +54,18 @@ def test_links_are_found_without_shuffling_attribute_texts(spark):
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffled and not any("key#" in line for line in shuffled)
     assert [tuple(r) for r in links.collect()] == [("3", "2")]
+
+
+def test_candidate_sets_are_linked_in_one_shuffle(spark):
+    records = spark.createDataFrame([(n, str(n), f"mail {n // 2}", "1") for n in range(10)], SCHEMA)
+    links = set_links(records, [Rule("RULE1", ("email", "phone"))], "tax_id")
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {frozenset(r) for r in links.select("member", "first").collect()} == {frozenset((str(n), str(n + 1))) for n in range(0, 10, 2)}
+
+
+def test_a_value_that_many_records_share_leaves_few_rows_to_shuffle(spark):
+    sets = spark.range(5000, numPartitions=2).selectExpr("id AS member", "'RULE1' AS rule", "CAST(CAST(id % 2 AS STRING) AS BINARY) AS set")
+    assert link_within_batches(sets).where("near IS NULL").count() <= 4
+    records = sets.selectExpr("member AS record_id", "string(member) AS tax_id", "string(member % 2) AS email", "'1' AS phone")
+    clusters = long_clusters(rule_star_edges(records, [Rule("RULE1", ("email", "phone"))], "record_id"))
+    assert {tuple(r) for r in clusters.collect()} == {(n, n % 2, n % 2 + 1) for n in range(5000)}
