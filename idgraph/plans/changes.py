@@ -47,10 +47,13 @@ def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
                                    for c in STATE_COLUMNS])
 
 
-def resolve(base: DataFrame, state: DataFrame, keep_other: bool = False) -> DataFrame:
-    """Master rows after the changes in ``state`` are applied to ``base``."""
-    extra = [c for c in base.columns if c not in MASTER_COLUMNS] if keep_other else []
-    b = base.select(*MASTER_COLUMNS, *extra).withColumn("_base", F.lit(True))
+def resolve(base: DataFrame, state: DataFrame, keep_other: bool = False, lasting: tuple[str, ...] = ()) -> DataFrame:
+    """Master rows after the changes in ``state`` are applied to ``base``.
+
+    ``lasting`` names columns of ``base`` that a record keeps even if it was deleted and came back.
+    """
+    extra = [c for c in base.columns if c not in (*MASTER_COLUMNS, *lasting)] if keep_other else []
+    b = base.select(*MASTER_COLUMNS, *extra, *lasting)
     j = b.join(state, "record_id", "full")
     deleted_last = F.col("last.op") == F.lit("delete")
     had_delete = F.col("last_delete").isNotNull()
@@ -65,7 +68,7 @@ def resolve(base: DataFrame, state: DataFrame, keep_other: bool = False) -> Data
     for c in extra:
         cols.append(F.when(~had_delete, F.col(c)).alias(c))
     kept = j.where(F.col("last").isNull() | ~deleted_last)
-    return kept.select(*cols)
+    return kept.select(*cols, *lasting)
 
 
 def apply_changes(records: DataFrame, changes: DataFrame, keep_other: bool = False) -> DataFrame:
@@ -128,9 +131,7 @@ def records_to_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_after_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Applied master rows plus father_name and address of the original record."""
-    applied = apply_changes(records, changes)
-    side = records.select("record_id", "father_name", "address")
-    return applied.join(side, "record_id", "left")
+    return resolve(records, change_state(changes), lasting=("father_name", "address"))
 
 
 def refresh_duplicate_ids_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:

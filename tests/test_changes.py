@@ -1,6 +1,8 @@
 import datetime as dt
 
-from idgraph.plans.changes import apply_changes, change_state, merge_states, resolve
+from pyspark.sql import functions as F
+
+from idgraph.plans.changes import apply_changes, change_state, master_after_changes, merge_states, resolve
 
 REC = "record_id long, tax_id string, full_name string, email string, phone string, " \
       "birth_date date, updated_at timestamp, father_name string"
@@ -82,3 +84,13 @@ def test_quarantine_master_records(spark, scratch_dir):
     assert [r.record_id for r in kept.collect()] == [1]
     reasons = {r.record_id: r.reason for r in spark.read.parquet(path).collect()}
     assert reasons == {2: "null", 3: "placeholder", 4: "format", 5: "format", 6: "format"}
+
+
+def test_records_are_joined_with_the_changes_once(spark):
+    records, changes = _inputs(spark)
+    records = records.withColumn("address", F.struct(F.col("father_name").alias("line1")))
+    master = master_after_changes(records, changes)
+    got = {r.record_id: (r.tax_id, r.full_name, r.father_name, r.address and r.address.line1) for r in master.collect()}
+    # A record that was deleted and came back keeps what the feed does not carry.
+    assert got == {1: ("A2", "ANN", "pa", "pa"), 2: ("B9", None, "pb", "pb"), 4: ("D", "di", None, None)}
+    assert master._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
