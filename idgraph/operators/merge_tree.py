@@ -22,6 +22,8 @@ tree are those of a spanning forest.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -61,9 +63,15 @@ def _hang(leaves: list[DataFrame], tree: DataFrame) -> DataFrame:
                 break
             # The new name may have been given up by that day as well.
             waiting = named[-1].where("moved").select("hi", "lo", "day")
-        for rows in named:
-            tree = tree.unionByName(rows.where("NOT moved").select("hi", "lo", "day"))
-        discard(level)
+            if len(named) == 1:
+                # From here on, only names that others took are looked up.
+                taken = above.select(F.col("next").alias("lo")).distinct()
+                above = materialize(above.join(taken, "lo", "left_semi"))
+        # One table again, so that the next level does not read each step's table in every join.
+        parts, tree = [tree, *named], materialize(reduce(DataFrame.unionByName, [
+            tree.select("hi", "lo", "day"), *[rows.where("NOT moved").select("hi", "lo", "day") for rows in named]]))
+        for done in (*parts, above, level):
+            discard(done)
     return tree
 
 

@@ -68,3 +68,9 @@ def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
     assert all(tree[b] == (a, day) for a, b, day in pairs)
     # Every pair is written a few times, not in every round that the chain needs.
     assert sum(rows) < 6 * len(pairs)
+
+
+def test_leaves_set_aside_end_up_in_one_table(spark):
+    links = spark.createDataFrame([(30, i, 30 - i) for i in range(30)], "src long, dst long, day long")
+    plan = merge_tree(links)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1, "a table for each step makes planning slower with every round"
