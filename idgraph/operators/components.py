@@ -19,17 +19,25 @@ component's smallest vertex; the round that makes it also notices it.  Every rou
 A vertex with a single link, to a smaller vertex, changes nothing for the
 others.  Such leaves are set aside, and get their component's smallest vertex
 at the end.  So the rounds carry only what is not yet decided, which shrinks
-quickly, instead of all vertices.
+quickly, instead of all vertices.  Once that is few links, however large the
+graph was, one task decides them, which spares the last rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from idgraph.session import discard, materialize
 from idgraph.sources.sinks import SnapshotTable
 
+#: So many links are decided in one task; it holds some 50 bytes for each.
+FEW = 1 << 17
+
 
 class NotConvergedError(RuntimeError):
     """Raised instead of returning partial components."""
@@ -66,6 +74,30 @@ def _large_star(e: DataFrame, minima, parents: Observation) -> DataFrame:
             .groupBy("hi", "lo").agg(F.bool_or("deep").alias("deep")))
 
 
+def _decide(e: DataFrame) -> DataFrame:
+    """The star forest of at most ``FEW`` links."""
+    # Defined here, so that workers get the function itself and need not import this package.
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b[0].to_numpy(), b[1].to_numpy()) for b in batches]
+        if not held:
+            return
+        names, ends = np.unique(np.concatenate([np.concatenate(side) for side in zip(*held)]), return_inverse=True)
+        hi, lo = np.split(ends, 2)
+        least = np.arange(len(names))
+        while True:
+            a, b = least[hi], least[lo]
+            joined = least.copy()
+            np.minimum.at(joined, np.maximum(a, b), np.minimum(a, b))
+            joined = joined[joined]
+            if np.array_equal(joined, least):
+                break
+            least = joined
+        below = np.nonzero(least != np.arange(len(names)))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(names[below]), pa.array(names[least[below]])], names=["hi", "lo"])
+    kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in e.schema)
+    return e.coalesce(1).mapInArrow(stars, kinds)
+
+
 def worth_setting_aside(counts: Observation) -> bool:
     """Whether the leaves (``leaves`` of ``n`` links) are so many that later rounds gain from their absence."""
     return (counts.get["leaves"] or 0) * 8 >= max(counts.get["n"], 1)
@@ -98,6 +130,7 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     saved = SnapshotTable(edges.sparkSession, progress_dir) if progress_dir else None
     e = saved.read() if saved else None
+    left = None
     if e is None:
         # A leaf set aside in the first round has one row only if links do not repeat.
         e = _canonical_edges(edges, src, dst).distinct()
@@ -105,12 +138,19 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             saved.commit(e)
             e = saved.read()
         elif hubs:
-            e = materialize(e)
+            first = Observation()
+            e = materialize(e.observe(first, F.count(F.lit(1)).alias("n")))
+            left = first.get["n"]
     changed = True
     leaves: list[DataFrame] = []
     for _ in range(max_rounds):
         if not changed:
             return _hang(leaves, e.select("hi", "lo"))
+        # Saved rounds are all alike, so that a later run can go on from any.
+        if not saved and left is not None and left <= FEW:
+            done, e = e, materialize(_decide(e.select("hi", "lo")))
+            discard(done)
+            return _hang(leaves, e)
         steps: list[DataFrame] = []
 
         def written(df: DataFrame) -> DataFrame:
@@ -133,7 +173,8 @@ def star_forest(edges: DataFrame, src: str = "src", dst: str = "dst",
             done, e = e, materialize(nxt)
             discard(done)
         # One parent for every vertex, and no parent below another: these are the stars.
-        changed = links.get["n"] > 0 and (links.get["deep"] or parents.get["several"])
+        left = links.get["n"]
+        changed = left > 0 and (links.get["deep"] or parents.get["several"])
         for step in steps:
             discard(step)
     raise NotConvergedError(f"components did not converge in {max_rounds} rounds")

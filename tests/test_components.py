@@ -8,6 +8,13 @@ from idgraph.operators.components import connected_components, star_forest
 from unionfind import components
 
 
+@pytest.fixture(autouse=True, params=[0, searching.FEW], ids=["rounds", "one task"])
+def few(request, monkeypatch):
+    """Every search runs twice: in rounds to the end, and with its last links decided in one task."""
+    monkeypatch.setattr(searching, "FEW", request.param)
+    return request.param
+
+
 def _run(spark, pairs, vertices=None):
     df = spark.createDataFrame(pairs, "src long, dst long")
     v = None if vertices is None else spark.createDataFrame([(x,) for x in vertices], "id long")
@@ -84,3 +91,11 @@ def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
 def test_repeated_links_give_each_vertex_one_row(spark, hubs):
     edges = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (4, 3), (3, 5), (3, 4)], "src long, dst long")
     assert sorted(map(tuple, star_forest(edges, hubs=hubs).collect())) == [(2, 1), (4, 3), (5, 3)]
+
+
+def test_few_links_need_no_rounds(spark, few, monkeypatch):
+    searched = []
+    monkeypatch.setattr(searching, "_small_star", lambda *a, step=searching._small_star: searched.append(a) or step(*a))
+    pairs = [(i, i + 1) for i in range(50)]
+    assert _run(spark, pairs) == components(pairs)
+    assert bool(searched) == (few == 0)
