@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from idgraph.functions.text import normalize_text
-from idgraph.operators.components import connected_components
+from idgraph.operators.components import star_forest
 from idgraph.operators.numbering import number_keys
 from idgraph.session import fresh_path, materialize
 from idgraph.sources.sinks import write_parquet_once
@@ -70,63 +71,92 @@ def rule_sets(records: DataFrame, rules: list[Rule], member: str) -> tuple[DataF
 
 
 def set_digest(rule: Rule) -> Column:
-    """128 bits of SHA-256 that stand for the rule and a record's attribute values; null if one of them is null.
+    """96 bits of SHA-256 that stand for the rule and a record's attribute values; null if one of them is null.
 
     Each value follows its length, so that different values never give the same text.
     """
     values = [attribute(a).cast("string") for a in rule.attributes]
     parts = [part for v in values for part in (F.octet_length(v).cast("string"), F.lit(":"), v)]
-    return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{rule.name}:"), *parts), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{rule.name}:"), *parts), 256), 1, 24))
 
 
-def link_within_batches(keyed: DataFrame) -> DataFrame:
-    """Add ``near``, a member with the same ``set`` that the task has just seen, and ``apart``, a number for each row with one.
+def link_within_batches(keyed: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """Join the members that sets connect within about ``most`` rows of a task.
 
-    Of each set, one row without them is left in a batch.
+    Each connected member has one row with ``near``, the smallest one among
+    them, and a number ``apart`` instead of the set.  Of each set, one row is
+    left, which holds that smallest member.  Other columns, such as the rule,
+    keep their links apart.
     """
     # Defined here, so that workers get the function itself and need not import this package.
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            sets, rows = batch["set"].dictionary_encode().indices.to_numpy(), np.arange(batch.num_rows)
-            first = np.zeros(batch.num_rows, dtype=np.int64)
-            first[sets[::-1]] = rows[::-1]
-            own = first[sets] == rows
-            near = batch["member"].take(pa.array(first[sets], mask=own))
-            yield pa.RecordBatch.from_arrays([*batch.columns, near, pa.array(rows, pa.int32(), mask=own)],
-                                             names=[*batch.schema.names, "near", "apart"])
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= most:
+                yield pa.concat_batches(held)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
+            sets = batch["set"].dictionary_encode().indices.to_numpy()
+            nodes = pc.rank(batch["member"], tiebreaker="dense").to_numpy().astype(np.int64)
+            for name in batch.schema.names:
+                if name not in ("set", "member"):
+                    nodes += batch[name].dictionary_encode().indices.to_numpy() * (nodes.max(initial=0) + 1)
+            _, one, nodes = np.unique(nodes, return_index=True, return_inverse=True)
+            least = np.arange(len(one))
+            while True:
+                lowest = np.full(batch.num_rows, len(one))
+                np.minimum.at(lowest, sets, least[nodes])
+                joined = least.copy()
+                np.minimum.at(joined, least[nodes], lowest[sets])
+                np.minimum.at(joined, nodes, lowest[sets])
+                joined = joined[joined]
+                if np.array_equal(joined, least):
+                    break
+                least = joined
+            holders, links = np.unique(sets, return_index=True)[1], np.nonzero(least != np.arange(len(one)))[0]
+            alone = np.arange(len(holders) + len(links)) < len(holders)
+            kept = np.concatenate([one[least[nodes[holders]]], one[links]])
+            columns = {name: batch[name].take(pa.array(kept)) for name in batch.schema.names}
+            columns["set"] = batch["set"].take(pa.array(np.concatenate([holders, links]), mask=~alone))
+            columns["near"] = batch["member"].take(pa.array(np.concatenate([holders, one[least[links]]]), mask=alone))
+            columns["apart"] = pa.array(kept, pa.int32(), mask=alone)
+            yield pa.RecordBatch.from_pydict(columns)
 
     columns = {field.name: field.dataType.simpleString() for field in keyed.schema}
     schema = columns | {"near": columns["member"], "apart": "int"}
     return keyed.mapInArrow(linked, ", ".join(f"{name} {kind}" for name, kind in schema.items()))
 
 
-def set_links(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
+def set_links(records: DataFrame, rules: list[Rule], member: str, by_rule: bool = True) -> DataFrame:
     """``rule``, ``member``, ``first``: links that join the members of each candidate set; rows may repeat.
 
     Sets are told apart by a digest, so that no attribute texts are shuffled.
     The records are read and shuffled once.  Members that a task sees together
     are linked before the shuffle.  So a value that very many records share
     leaves few rows, which are linked to the smallest member among them.
+    Without ``by_rule`` the links of all rules are one graph, with fewer repeats and no ``rule``.
     """
+    names = ["rule", "member"] if by_rule else ["member"]
     sets = F.array(*[F.struct(F.lit(rule.name).alias("rule"), set_digest(rule).alias("set")) for rule in rules])
     keyed = (records.where(F.col(member).isNotNull()).select(F.col(member).alias("member"), F.inline(sets))
-             .where("set IS NOT NULL"))
-    # A row that has its link already is a group of its own, wherever it goes.
+             .where("set IS NOT NULL").select(*names, "set"))
+    # A row that has its link already is no member of a set; its number spreads such rows over the tasks.
     smallest = F.min("member").over(Window.partitionBy("set", "apart"))
-    return (link_within_batches(keyed).select("rule", "member", F.coalesce("near", smallest).alias("first"))
+    return (link_within_batches(keyed).select(*names, F.coalesce("near", smallest).alias("first"))
             .where("member <> first"))
 
 
 def rule_star_edges(records: DataFrame, rules: list[Rule], member: str) -> DataFrame:
-    """(member, first): each member of a kept set linked to the set's smallest member.
-
-    Repeats and self-links are dropped (map-side, before the shuffle): the
-    smallest member still appears, because every kept set has another member.
-    """
+    """(member, first): links that join the members of each kept set; rows may repeat, but link no member to itself."""
     if not rules:
         kind = records.schema[member].dataType.simpleString()
         return records.sparkSession.createDataFrame([], f"member {kind}, first {kind}")
-    return set_links(records, rules, member).select("member", "first").distinct()
+    return set_links(records, rules, member, by_rule=False)
 
 
 def group_memberships(records: DataFrame, rules: list[Rule], member: str = "tax_id") -> DataFrame:
@@ -168,8 +198,10 @@ def string_clusters(edges: DataFrame) -> DataFrame:
     a = keys.select(F.col("node").alias("member"), F.col("key").alias("src"))
     b = keys.select(F.col("node").alias("first"), F.col("key").alias("dst"))
     keyed = edges.join(a, "member").join(b, "first").select("src", "dst")
-    comp = materialize(connected_components(keyed, keys.select(F.col("key").alias("id"))))
-    numbers = number_keys(comp, ["component"], "cluster_id")
+    forest = star_forest(keyed).select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    numbers = number_keys(forest, ["component"], "cluster_id")
+    # The smallest vertex of each cluster, which the forest leaves out.
+    comp = forest.unionByName(numbers.select(F.col("component").alias("id"), "component"))
     names = keys.select(F.col("key").alias("component"), F.col("node").alias("canonical_id"))
     # All that a cluster gives its members, in one written table: one join with plain sides, which can be split.
     named = materialize(numbers.join(names, "component"))
@@ -181,17 +213,19 @@ def string_clusters(edges: DataFrame) -> DataFrame:
 
 def long_clusters(edges: DataFrame, out_key: str = "record_id",
                   canonical: str = "canonical_record_id") -> DataFrame:
-    """Clusters of numeric vertices linked by ``edges`` (member, first)."""
-    comp = materialize(connected_components(edges, src="member", dst="first"))
-    numbers = number_keys(comp, ["component"], "cluster_id")
-    return (comp.join(numbers, "component")
+    """Clusters of numeric vertices linked by ``edges`` (member, first) to others."""
+    forest = star_forest(edges, "member", "first").select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    # Every cluster has one row here, which is that of its smallest vertex as well.
+    numbers = number_keys(forest, ["component"], "cluster_id")
+    return (forest.join(numbers, "component").select("id", "component", "cluster_id")
+            .unionByName(numbers.withColumn("id", F.col("component")))
             .select(F.col("id").alias(out_key), F.col("component").alias(canonical),
                     F.col("cluster_id").cast("int").alias("cluster_id")))
 
 
 def duplicate_ids(records: DataFrame, rules: list[Rule]) -> DataFrame:
     """id, canonical_id, cluster_id for every ID in at least one group."""
-    return string_clusters(rule_star_edges(records, rules, "tax_id"))
+    return string_clusters(rule_star_edges(records, rules, "tax_id").distinct())
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Rule]]:

@@ -69,3 +69,17 @@ def test_a_value_that_many_records_share_leaves_few_rows_to_shuffle(spark):
     records = sets.selectExpr("member AS record_id", "string(member) AS tax_id", "string(member % 2) AS email", "'1' AS phone")
     clusters = long_clusters(rule_star_edges(records, [Rule("RULE1", ("email", "phone"))], "record_id"))
     assert {tuple(r) for r in clusters.collect()} == {(n, n % 2, n % 2 + 1) for n in range(5000)}
+
+
+def test_members_that_a_task_connects_are_linked_once(spark):
+    # Ten people with three records each, which share three values.
+    sets = spark.range(30, numPartitions=1).selectExpr("30 - id AS member", "explode(array('a', 'b', 'c')) AS kind", "id % 10 AS person")
+    linked = link_within_batches(sets.selectExpr("member", "CAST(concat(kind, person) AS BINARY) AS set")).collect()
+    assert sorted((r.member, r.near) for r in linked if r.near is not None) == [(n, (n - 1) % 10 + 1) for n in range(11, 31)]
+    assert sorted(r.member for r in linked if r.set is not None) == sorted(3 * [*range(1, 11)])
+
+
+def test_links_of_different_rules_stay_apart_if_asked(spark):
+    records = spark.createDataFrame([(1, "1", "a", None), (2, "2", "a", "b"), (3, "3", None, "b")], SCHEMA)
+    assert {tuple(r) for r in set_links(records, RULES, "record_id").collect()} == {("RULE1", 2, 1), ("RULE2", 3, 2)}
+    assert {tuple(r) for r in long_clusters(rule_star_edges(records, RULES, "record_id")).collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 1)}
