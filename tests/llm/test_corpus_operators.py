@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from idgraph.llm import exact_dedup, lm_score, mixing, packing, private_data, quality, simhash, suffix_dedup, topk, warc
-from idgraph.session import fresh_path
+from idgraph.session import fresh_path, work_path
+from idgraph.sources.sinks import folder_names
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, score double"
 
@@ -163,6 +164,15 @@ def test_repeated_passages_equal_all_windows(docs, rows, none):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_passages_leave_no_tables_that_are_not_read_again(spark, docs):
+    tables = lambda: folder_names(spark, work_path(spark, "runs"))
+    before = tables()
+    left = suffix_dedup.remove_repeats(docs)
+    # The numbered documents, what is known of them, and their repeated runs.
+    assert len(tables() - before) == 3
+    assert left.where("size(spans) > 0").count() > 0
+
+
 def test_passages_repeated_in_rows_without_an_id(spark):
     shared = "".join(random.Random(6).choices("abcdefgh", k=600))
     table = spark.createDataFrame([(None, "x" + shared), (None, shared + "y"), (1, "z" + shared)], "doc_id long, text string")
