vertex_key_collisions: compute each token's key once

Symptom: Finding the tokens that share a 32-bit key took 3410 task seconds per GB on 0.01 GB of memberships, nearly all of it computing keys.
Evidence: The join of the tokens with their counts made the planner test the key for null before repeated tokens were dropped, and compute it again on both sides of the join.
Fix: The tokens of each key are counted in a window over the key, so a key is computed once for each distinct token. The key expression itself takes fewer steps, with the same values.
Effect: at 1 GB of input CPU 529 -> 227 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2414 -> 788 s, shuffle 1.74 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 67 -> 49 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 440 -> 224 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -5,7 +5,7 @@ Earlier merge outputs keyed each token with ``scala.util.hashing.MurmurHash3
 taken two at a time as ``(first << 16) + second``, an odd last unit mixed as
 the tail, and the unit count as the length.  Reproducing it lets new output be
 matched to old output.  The expression works on unsigned 32-bit values held in
-longs and splits every multiplication so that no intermediate overflows.
+longs.
 """
 
 from __future__ import annotations
@@ -28,18 +28,12 @@ def _lit(v: int) -> Column:
 
 
 def _mul32(a: Column, b: int) -> Column:
-    lo, hi = b & 0xFFFF, b >> 16
-    low_part = a * _lit(lo)
-    high_part = F.shiftleft((a * _lit(hi)).bitwiseAND(_lit(0xFFFF)), 16)
-    return (low_part + high_part).bitwiseAND(_lit(MASK32))
+    """The low 32 bits of ``a * b``; with ``b`` taken as a signed number, the product fits a long."""
+    return (a * _lit(b - (1 << 32) if b >= 1 << 31 else b)).bitwiseAND(_lit(MASK32))
 
 
 def _rotl32(x: Column, r: int) -> Column:
-    return (F.shiftleft(x, r).bitwiseAND(_lit(MASK32))).bitwiseOR(F.shiftright(x, 32 - r))
-
-
-def _xor(a: Column, b: Column) -> Column:
-    return a.bitwiseXOR(b)
+    return F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r)).bitwiseAND(_lit(MASK32))
 
 
 def _let(value: Column, fn) -> Column:
@@ -47,45 +41,35 @@ def _let(value: Column, fn) -> Column:
     return F.element_at(F.transform(F.array(value), fn), 1)
 
 
-def _each(values: Column, fn) -> Column:
-    return F.transform(values, fn)
-
-
-def _fmix32(h: Column) -> Column:
-    h = _let(h, lambda x: _xor(x, F.shiftrightunsigned(x, 16)))
-    h = _let(h, lambda x: _mul32(x, FMIX1))
-    h = _let(h, lambda x: _xor(x, F.shiftrightunsigned(x, 13)))
-    h = _let(h, lambda x: _mul32(x, FMIX2))
-    return _let(h, lambda x: _xor(x, F.shiftrightunsigned(x, 16)))
+def _xor_shifted(x: Column, r: int) -> Column:
+    return x.bitwiseXOR(F.shiftright(x, r))
 
 
 def murmur3_string_hash(text: Column) -> Column:
     """Signed 32-bit hash of ``text`` widened to bigint; null for null text.
 
-    Every intermediate value is bound to a lambda variable, so no part of the
-    computation is evaluated more than once per row.
+    Spark interprets lambda functions node by node.  So only values that are
+    costly and used more than once are bound to lambda variables.
     """
     hexed = F.hex(F.encode(text, "UTF-16BE"))
 
+    def step(h: Column, k: Column) -> Column:
+        return (_rotl32(h.bitwiseXOR(k), 13) * _lit(5) + _lit(MIX_ADD)).bitwiseAND(_lit(MASK32))
+
     def per_text(hx: Column) -> Column:
         units = (F.length(hx) / 4).cast("long")
-        values = _each(F.regexp_extract_all(hx, F.lit("(.{1,8})"), 1),
-                       lambda b: F.conv(b, 16, 10).cast("long"))
-        k = _each(values, lambda x: _mul32(x, C1))
-        k = _each(k, lambda x: _rotl32(x, 15))
-        k = _each(k, lambda x: _mul32(x, C2))
-        full_blocks = F.floor(units / 2)
-        tagged = F.transform(k, lambda x, i: F.struct(x.alias("k"), (i < full_blocks).alias("full")))
-
-        def step(h: Column, blk: Column) -> Column:
-            def mixed(x: Column) -> Column:
-                rot = _let(_rotl32(x, 13), lambda r: _mul32(r, 5))
-                return (rot + _lit(MIX_ADD)).bitwiseAND(_lit(MASK32))
-            return _let(_xor(h, blk["k"]),
-                        lambda x: F.when(blk["full"], mixed(x)).otherwise(x))
-
-        folded = F.aggregate(tagged, _lit(STRING_SEED), step)
-        h = _fmix32(_xor(folded, units))
-        return _let(h, lambda x: F.when(x >= _lit(1 << 31), x - _lit(1 << 32)).otherwise(x))
+        pairs = F.regexp_extract_all(hx, F.lit(".{1,8}"), 0)
+        k = F.transform(pairs, lambda b: _mul32(F.conv(b, 16, 10).cast("long"), C1))
+        k = F.transform(k, lambda x: _mul32(_rotl32(x, 15), C2))
+
+        def folded(k: Column) -> Column:
+            h = F.aggregate(F.slice(k, 1, F.shiftright(units, 1).cast("int")), _lit(STRING_SEED), step)
+            last = F.when(units.bitwiseAND(_lit(1)) == 1, F.element_at(k, -1)).otherwise(_lit(0))
+            return h.bitwiseXOR(last).bitwiseXOR(units)
+
+        h = _let(_let(k, folded), lambda x: _mul32(_xor_shifted(x, 16), FMIX1))
+        h = _let(h, lambda x: _mul32(_xor_shifted(x, 13), FMIX2))
+        # The last two steps turn the unsigned value into the signed one.
+        return _let(h, lambda x: _xor_shifted(x, 16).bitwiseXOR(_lit(1 << 31)) - _lit(1 << 31))
 
     return F.when(text.isNull(), F.lit(None).cast("long")).otherwise(_let(hexed, per_text))

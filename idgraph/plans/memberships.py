@@ -53,10 +53,12 @@ def assign_vertex_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_collisions(keyed: DataFrame) -> DataFrame:
-    """Tokens whose key is shared by another distinct token (key, node, n_tokens)."""
-    shared = (keyed.groupBy("id").agg(F.count(F.lit(1)).alias("n_tokens"))
-              .where(F.col("n_tokens") > 1))
-    return (keyed.join(shared, "id")
+    """Tokens whose key is shared by another distinct token (key, node, n_tokens).
+
+    Keys are computed once for each token.  The tokens of a key are few, since each token comes once.
+    """
+    counted = keyed.withColumn("n_tokens", F.count("id").over(Window.partitionBy("id")))
+    return (counted.where(F.col("n_tokens") > 1)
             .select(F.col("id").alias("key"), "node", F.col("n_tokens").cast("int")))
 
 

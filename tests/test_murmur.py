@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from idgraph.functions.murmur import murmur3_string_hash
+from idgraph.plans.memberships import key_collisions, murmur_keys, tokens_of
 
 
 def _brute(text: str) -> int:
@@ -49,3 +50,16 @@ def test_matches_brute_force_on_odd_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = {r["s"]: r["h"] for r in df.select("s", murmur3_string_hash(F.col("s")).alias("h")).collect()}
     assert all(got[t] == _brute(t) for t in texts)
+
+
+def test_shared_keys_are_found_with_one_key_for_each_token(spark):
+    members = spark.createDataFrame([("ID00110845", "g1"), ("ID00207323", "g1"), ("ID00110845", "g1"), ("ID00110845", "g2"),
+                                     ("", "g2"), (None, "g3"), ("ID00207323", None)], "id string, group_id string")
+    shared = key_collisions(murmur_keys(tokens_of(members)))
+    assert sorted(tuple(r) for r in shared.collect()) == [(644953045, "ID00110845", 2), (644953045, "ID00207323", 2)]
+    assert shared._jdf.queryExecution().optimizedPlan().toString().count("UTF-16BE") == 1
+
+
+def test_tokens_without_a_key_share_none(spark):
+    keyed = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (2, "d"), (2, None)], "id long, node string")
+    assert {tuple(r) for r in key_collisions(keyed).collect()} == {(2, "d", 2), (2, None, 2)}
