records_to_recluster: shuffle the master records once

Symptom: Finding the records that the change feed touched wrote 282 MB of shuffle data for 0.09 GB of tables, and read the master records twice.
Evidence: Applying the changes and comparing the result each shuffled the same columns of the same records, 78 and 79 MB.
Fix: The records are partitioned by their ID first, and both joins use that one shuffle.
Effect: at 1 GB of input CPU 324 -> 249 s, shuffle 2.83 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.55 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 962 -> 745 s, shuffle 17.01 -> 12.24 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.33 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 245 -> 276 s, shuffle 2.77 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -124,7 +124,8 @@ def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def records_to_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose matching inputs the change feed touched."""
-    records = read_table(spark, data_dir, "id_records")
+    # Applying the changes and comparing both join the records by ID: one shuffle of them serves both.
+    records = read_table(spark, data_dir, "id_records").repartition("record_id")
     after = apply_changes(records, read_table(spark, data_dir, "record_changes"))
     return changed_records(records, after)
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from idgraph.plans.changes import apply_changes, change_state, master_after_changes, merge_states, resolve
+from idgraph.plans.changes import apply_changes, change_state, master_after_changes, merge_states, records_to_recluster, resolve
 
 REC = "record_id long, tax_id string, full_name string, email string, phone string, " \
       "birth_date date, updated_at timestamp, father_name string"
@@ -94,3 +94,20 @@ def test_records_are_joined_with_the_changes_once(spark):
     # A record that was deleted and came back keeps what the feed does not carry.
     assert got == {1: ("A2", "ANN", "pa", "pa"), 2: ("B9", None, "pb", "pb"), 4: ("D", "di", None, None)}
     assert master._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_records_are_shuffled_once_to_find_those_that_changed(spark, scratch_dir):
+    records, changes = _inputs(spark)
+    # Besides: a record that only gets a new time, one without an ID, and an ID on two unlike records.
+    more = spark.createDataFrame([(5, "E", None, "", None, None, t(0), None), (None, "N", None, None, None, None, t(0), None),
+                                  (6, "F", None, None, None, None, t(0), None), (6, "G", None, None, None, None, t(0), None)], REC)
+    late = spark.createDataFrame([(17, 5, "update", "E", None, "", None, None, t(7), t(7)),
+                                  (18, 7, "insert", "H", None, None, None, None, t(1), t(1)),
+                                  (19, 7, "delete", None, None, None, None, None, t(2), t(2))], CHG)
+    records.unionByName(more).write.parquet(f"{scratch_dir}/id_records.parquet")
+    changes.unionByName(late).write.parquet(f"{scratch_dir}/record_changes.parquet")
+    found = records_to_recluster(spark, scratch_dir)
+    assert sorted(tuple(r) for r in found.collect() if r.record_id) == [
+        (1, "changed"), (2, "changed"), (3, "deleted"), (4, "inserted"), (6, "changed"), (6, "changed")]
+    assert sorted(r.kind for r in found.collect() if r.record_id is None) == ["deleted", "inserted"]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
